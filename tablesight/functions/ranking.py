@@ -34,3 +34,28 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
         .drop("_slice", "_pos", "_offset")
     )
+
+
+def global_cumulative_sum(df: DataFrame, order: str, weight: str, name: str = "cum") -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows ordered strictly before this row's ``order`` value.
+
+    ``order`` values must be distinct. Same slicing idea as ``global_row_number``:
+    range-partitioned slices, one total per slice, prefix-summed offsets.
+    """
+    nparts = shuffle_partitions(df.sparkSession)
+    ranged = df.repartitionByRange(nparts, F.col(order)).withColumn("_slice", F.spark_partition_id())
+    sizes = ranged.groupBy("_slice").agg(F.sum(weight).alias("_size"))
+    offsets = sizes.select(
+        "_slice",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    inside = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+        .join(F.broadcast(offsets), "_slice")
+        .withColumn(name, F.col("_offset") + F.col("_before"))
+        .drop("_slice", "_before", "_offset")
+    )
