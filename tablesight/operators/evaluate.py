@@ -99,7 +99,7 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, decimals: i
 
     dists = F.transform(F.col("_clusters"), lambda c: F.struct(c["_k"].alias("k"), c["_cn"].alias("n"), mean_sq(c).alias("d")))
     scored = joined.select("_k", dists.alias("_d"))
-    own = F.filter(F.col("_d"), lambda s: s["k"] == F.col("_k"))[0]
+    own = F.get(F.filter(F.col("_d"), lambda s: s["k"] == F.col("_k")), 0)
     others = F.filter(F.col("_d"), lambda s: s["k"] != F.col("_k"))
     b = F.array_min(F.transform(others, lambda s: s["d"]))
     a = own["d"]
