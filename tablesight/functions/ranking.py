@@ -4,7 +4,9 @@
 task. Instead the rows are range-partitioned by the order (Spark samples the
 bounds), each slice is counted, the slice counts (one row per partition) are
 prefix-summed into offsets, and a row's rank is its offset plus its position
-inside its slice.
+inside its slice. The range-partitioned rows are checkpointed once, because the
+slice of a row depends on sampled bounds and both the slice totals and the
+positions must see the same slices.
 """
 
 from __future__ import annotations
@@ -12,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesight.functions.lineage import cut_lineage
 from tablesight.session import shuffle_partitions
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... following ``order`` (ties broken by the order's own columns)."""
     nparts = shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(nparts, *order).withColumn("_slice", F.spark_partition_id())
+    # The slice of a row depends on sampled range bounds: fix it once.
+    ranged = cut_lineage(df.repartitionByRange(nparts, *order).withColumn("_slice", F.spark_partition_id()))
     sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_slice",
@@ -43,7 +47,7 @@ def global_cumulative_sum(df: DataFrame, order: str, weight: str, name: str = "c
     range-partitioned slices, one total per slice, prefix-summed offsets.
     """
     nparts = shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(nparts, F.col(order)).withColumn("_slice", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(nparts, F.col(order)).withColumn("_slice", F.spark_partition_id()))
     sizes = ranged.groupBy("_slice").agg(F.sum(weight).alias("_size"))
     offsets = sizes.select(
         "_slice",

@@ -32,6 +32,11 @@ from tablesight.functions.types import as_double, field_types, is_numeric, is_te
 from tablesight.operators.evaluate import classification_metrics, regression_metrics, silhouette
 
 CLASSIFIERS = ("random_forest", "gbt", "logistic", "decision_tree", "neural_network")
+
+# Tree learning settings that change speed, not results: node ids are cached
+# between levels instead of re-walking the trees, and more nodes are split per
+# pass over the data so deep trees need fewer passes.
+TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 512, "checkpointInterval": 10}
 REGRESSORS = ("random_forest", "gbt", "linear", "decision_tree")
 CLUSTERERS = ("kmeans", "bisecting_kmeans", "gaussian_mixture")
 
@@ -130,16 +135,16 @@ def assembled_names(text_features: Sequence[str], numeric_features: Sequence[str
 def classifier(algorithm: str, n_inputs: int, n_classes: int):
     """Estimator and the parameter grid searched for it."""
     if algorithm == "random_forest":
-        m = RandomForestClassifier(numTrees=10, seed=42)
+        m = RandomForestClassifier(numTrees=10, seed=42, **TREE_SPEED)
         grid = ParamGridBuilder().addGrid(m.numTrees, [10, 20, 30]).addGrid(m.maxDepth, [5, 10, 15]).build()
     elif algorithm == "gbt":
-        m = GBTClassifier(seed=42)
+        m = GBTClassifier(seed=42, **TREE_SPEED)
         grid = ParamGridBuilder().addGrid(m.maxDepth, [5, 10, 15]).addGrid(m.maxIter, [10, 20, 30]).build()
     elif algorithm == "logistic":
         m = LogisticRegression()
         grid = ParamGridBuilder().addGrid(m.regParam, [0.01, 0.1, 0.3]).addGrid(m.elasticNetParam, [0.0, 0.5, 1.0]).build()
     elif algorithm == "decision_tree":
-        m = DecisionTreeClassifier(seed=42)
+        m = DecisionTreeClassifier(seed=42, **TREE_SPEED)
         grid = ParamGridBuilder().addGrid(m.maxDepth, [5, 10, 15]).addGrid(m.impurity, ["gini", "entropy"]).build()
     elif algorithm == "neural_network":
         m = MultilayerPerceptronClassifier(layers=[n_inputs, 10, 5, n_classes], seed=42)
@@ -151,16 +156,16 @@ def classifier(algorithm: str, n_inputs: int, n_classes: int):
 
 def regressor(algorithm: str):
     if algorithm == "random_forest":
-        m = RandomForestRegressor(seed=42)
+        m = RandomForestRegressor(seed=42, **TREE_SPEED)
         grid = ParamGridBuilder().addGrid(m.numTrees, [10, 20, 30]).addGrid(m.maxDepth, [5, 10, 15]).build()
     elif algorithm == "gbt":
-        m = GBTRegressor(seed=42)
+        m = GBTRegressor(seed=42, **TREE_SPEED)
         grid = ParamGridBuilder().addGrid(m.maxDepth, [5, 10, 15]).addGrid(m.maxIter, [10, 20, 30]).build()
     elif algorithm == "linear":
         m = LinearRegression()
         grid = ParamGridBuilder().addGrid(m.regParam, [0.01, 0.1, 0.3]).addGrid(m.elasticNetParam, [0.0, 0.5, 1.0]).build()
     elif algorithm == "decision_tree":
-        m = DecisionTreeRegressor(seed=42)
+        m = DecisionTreeRegressor(seed=42, **TREE_SPEED)
         grid = ParamGridBuilder().addGrid(m.maxDepth, [5, 10, 15]).build()
     else:
         raise ValueError(f"unsupported regression algorithm: {algorithm}")

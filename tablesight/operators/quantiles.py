@@ -17,6 +17,9 @@ distributed rank instead:
 4. within each slice a running sum of multiplicities gives every distinct
    value its rank interval; keep only the values covering the wanted ranks.
 
+The range-partitioned table is checkpointed once, since steps 3 and 4 must
+see identical slices.
+
 No task ever holds more than one range slice, whatever the skew.
 """
 
@@ -27,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesight.functions.lineage import cut_lineage
 from tablesight.session import shuffle_partitions
 
 
@@ -48,8 +52,10 @@ def exact_quantiles(
     key_cols = [F.col(k) for k in keys]
 
     counted = values.groupBy(*key_cols, F.col(value)).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = counted.repartitionByRange(nparts, *key_cols, F.col(value)).withColumn(
-        "_part", F.spark_partition_id()
+    # Slices follow sampled range bounds; checkpoint them so the slice totals
+    # and the in-slice ranks below read the very same slices.
+    ranged = cut_lineage(
+        counted.repartitionByRange(nparts, *key_cols, F.col(value)).withColumn("_part", F.spark_partition_id())
     )
 
     slices = ranged.groupBy("_part", *keys).agg(F.sum("_cnt").alias("_tot"))
