@@ -81,49 +81,20 @@ def histogram_auto(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def histogram_bins(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number of automatic histogram bins per numeric column: ``column, bins`` (one pass + quartiles)."""
-    types = field_types(df)
-    moments = df.agg(
-        *[
-            x
-            for i, c in enumerate(columns)
-            for x in (
-                F.count(as_double(c, types[c])).alias(f"_n{i}"),
-                F.min(as_double(c, types[c])).alias(f"_lo{i}"),
-                F.max(as_double(c, types[c])).alias(f"_hi{i}"),
-            )
-        ]
-    ).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        F.col(f"_n{i}").alias("n"),
-                        F.col(f"_lo{i}").alias("lo"),
-                        F.col(f"_hi{i}").alias("hi"),
-                    )
-                    for i, c in enumerate(columns)
-                ]
-            )
-        )
-    )
-    q = quartiles(df, columns)
-    m = moments.join(q, "column", "left")
-    n = F.col("n").cast("double")
-    span = F.col("hi") - F.col("lo")
-    iqr = F.col("q75") - F.col("q25")
-    sturges = span / (F.log2(n) + 1.0)
-    fd = 2.0 * iqr * F.pow(n, -1.0 / 3.0)
+def auto_bins(n: Column, lo: Column, hi: Column, q25: Column, q75: Column) -> Column:
+    """Number of automatic histogram bins from a column's count, range and quartiles."""
+    nd = n.cast("double")
+    span = hi - lo
+    iqr = q75 - q25
+    sturges = span / (F.log2(nd) + 1.0)
+    fd = 2.0 * iqr * F.pow(nd, -1.0 / 3.0)
     width = F.when(iqr > 0, F.least(fd, sturges)).otherwise(sturges)
-    bins = (
-        F.when(F.col("n") == 0, F.lit(None))
+    return (
+        F.when(n == 0, F.lit(None))
         .when(span > 0, F.greatest(F.ceil(span / width), F.lit(1)))
         .otherwise(F.lit(1))
         .cast("int")
     )
-    return m.select("column", bins.alias("bins"))
 
 
 def _pair_aggs(a: Column, b: Column, i: int) -> list[Column]:

@@ -301,14 +301,17 @@ def variance_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Initial profile: type, rows, nulls, distinct values, and numeric range, mean and spread."""
+    """Initial profile: type, rows, nulls, distinct values, and numeric range, mean and spread.
+
+    Two scans: the value-count pass gives rows, nulls and distinct values of
+    every column; one aggregation gives the numeric moments.
+    """
     columns = column_list(df, columns)
     types = field_types(df)
     numeric = [c for c in columns if is_numeric(types[c])]
     frame = columns_frame(df, columns)
-    nulls = null_counts(df, columns).select("column", "null_count", "rows")
-    distinct = distinct_counts(df, columns).select("column", "distinct_count")
-    out = frame.join(nulls, "column", "left").join(distinct, "column", "left")
+    stats = value_stats(value_counts(df, columns)).select("column", "rows", "null_count", "distinct")
+    out = frame.join(stats, "column", "left")
     if numeric:
         m = numeric_moments(df, numeric).select("column", "min", "max", "mean", "stddev")
         out = out.join(m, "column", "left")
@@ -318,9 +321,9 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         "column",
         "position",
         "data_type",
-        "rows",
-        "null_count",
-        "distinct_count",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
+        F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct_count"),
         "min",
         "max",
         "mean",

@@ -233,22 +233,25 @@ def profile_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exploratory(df: DataFrame, features: list[str]) -> DataFrame:
     """Exploratory report: one row per feature with missing share, distincts, numeric summary
-    (with the automatic histogram's bin count) or the top category."""
+    (with the automatic histogram's bin count) or the top category.
+
+    Three passes: value counts (rows, missing, distinct, top value), numeric
+    moments, and the distributed quartiles; the bin count is derived from them.
+    """
     types = field_types(df)
     numeric = [c for c in features if is_numeric(types[c])]
     text = [c for c in features if c not in numeric]
-    nulls = profile.null_counts(df, features).select("column", "null_count", "rows")
     counts = profile.value_counts(df, features)
-    stats = profile.value_stats(counts).select("column", "distinct", "most", "most_count")
-    out = profile.columns_frame(df, features).select("column", "position").join(nulls, "column", "left").join(
-        stats, "column", "left"
-    )
+    stats = profile.value_stats(counts).select("column", "rows", "null_count", "distinct", "most", "most_count")
+    out = profile.columns_frame(df, features).select("column", "position").join(stats, "column", "left")
     if numeric:
         d = profile.describe_numeric(df, numeric).select(
-            "column", "mean", F.col("stddev").alias("std"), "min", "q25", "q50", "q75", "max"
+            "column", "count", "mean", F.col("stddev").alias("std"), "min", "q25", "q50", "q75", "max"
         )
-        bins = distribution.histogram_bins(df, numeric)
-        out = out.join(d, "column", "left").join(bins, "column", "left")
+        d = d.withColumn(
+            "bins", distribution.auto_bins(F.col("count"), F.col("min"), F.col("max"), F.col("q25"), F.col("q75"))
+        ).drop("count")
+        out = out.join(d, "column", "left")
     else:
         out = out.select(
             "*",

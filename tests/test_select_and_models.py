@@ -138,3 +138,40 @@ def test_feature_importances_named_or_null(regression_frame):
     from pyspark.ml.regression import LinearRegression
 
     assert models.feature_importances(LinearRegression(), ["a"]) == [("a", None)]
+
+
+def test_logistic_analysis_matches_maximum_likelihood(spark):
+    rng = np.random.default_rng(21)
+    n = 600
+    dept = rng.choice(["Ops", "IT", "HR", None], size=n, p=[0.5, 0.3, 0.15, 0.05])
+    age = rng.normal(40, 10, n)
+    att = rng.uniform(0.6, 1.0, n)
+    logit = -6 + 0.05 * age + 5 * att + np.where(dept == "IT", 0.8, 0.0)
+    y = rng.random(n) < 1 / (1 + np.exp(-logit))
+    rows = [(i, d, float(a), float(t), bool(v)) for i, (d, a, t, v) in enumerate(zip(dept, age, att, y))]
+    df = spark.createDataFrame(rows, "id long, dept string, age double, att double, done boolean")
+    _, result = modelling.logistic_analysis(df, ["dept"], ["age", "att"], "done", "id")
+    got = result.first()
+
+    # Frequency index over all rows, null last; then Newton's method on the training rows.
+    counts = {}
+    for d in dept:
+        if d is not None:
+            counts[d] = counts.get(d, 0) + 1
+    order = sorted(counts, key=lambda k: (-counts[k], k))
+    index = np.array([order.index(d) if d is not None else len(order) for d in dept], dtype=float)
+    x = np.column_stack([index, age, att, np.ones(n)])
+    split = np.array(_split(df)) == "train"
+    w = np.zeros(4)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x[split] @ w))
+        grad = x[split].T @ (y[split] - p)
+        hess = (x[split] * (p * (1 - p))[:, None]).T @ x[split]
+        w += np.linalg.solve(hess, grad)
+    pred = (1 / (1 + np.exp(-x[~split] @ w))) > 0.5
+    assert got["test_rows"] == (~split).sum()
+    assert got["accuracy"] == pytest.approx(np.mean(pred == y[~split]), abs=0.01)
+    score = x[split] @ w
+    pos, neg = score[y[split]], score[~y[split]]
+    auc = np.mean([(a > b) + 0.5 * (a == b) for a in pos for b in neg])
+    assert got["train_auc"] == pytest.approx(auc, abs=0.01)
