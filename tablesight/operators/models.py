@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -268,13 +269,16 @@ def fit_clusters(df: DataFrame, features: Sequence[str], algorithm: str = "kmean
     """Fit a clusterer on complete rows of raw numeric features; returns (pipeline model, scored rows).
 
     With ``restarts`` > 1, k-means is fitted from several seeds and the fit
-    with the smallest within-cluster sum of squares is kept.
+    with the smallest within-cluster sum of squares is kept; the assembled
+    vectors are cached once for all restarts.
     """
     types = field_types(df)
     rows = df.select(*[as_double(c, types[c]).alias(c) for c in features]).dropna()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    best = None
-    for r in range(restarts):
+    vectors = assembler.transform(rows)
+    if restarts > 1:
+        vectors = vectors.persist()
+    def fit_one(r: int):
         if algorithm == "kmeans":
             est = KMeans(k=k, seed=seed + r, maxIter=100, tol=1e-9)
         elif algorithm == "bisecting_kmeans":
@@ -283,14 +287,53 @@ def fit_clusters(df: DataFrame, features: Sequence[str], algorithm: str = "kmean
             est = GaussianMixture(k=k, seed=seed + r)
         else:
             raise ValueError(f"unsupported clustering algorithm: {algorithm}")
-        model = Pipeline(stages=[assembler, est]).fit(rows)
-        cost = model.stages[-1].summary.trainingCost if algorithm == "kmeans" else 0.0
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
+        fitted = est.fit(vectors)
+        return (fitted.summary.trainingCost if algorithm == "kmeans" else 0.0, r, fitted)
+
+    try:
+        # Restarts are independent Spark jobs; run a few at once.
+        with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+            fits = list(pool.map(fit_one, range(restarts)))
+    finally:
+        if restarts > 1:
+            vectors.unpersist()
+    best = min(fits, key=lambda t: (t[0], t[1]))
+    best = (best[0], best[2])
+    model = PipelineModel(stages=[assembler, best[1]])
     return model, model.transform(rows)
 
 
+def run_analysis(
+    df: DataFrame,
+    kind: str,
+    features: Sequence[str] | None = None,
+    target: str | None = None,
+    key: str = "id",
+    n_clusters: int = 3,
+) -> DataFrame:
+    """Run one analysis on chosen features: exploratory, regression, classification or clustering.
+
+    An empty feature list means every column except the target (and key).
+    Any other kind is an error.
+    """
+    from tablesight.plans import modelling, profiling
+
+    feats = list(features) if features else [c for c in df.columns if c not in (target, key)]
+    if kind == "exploratory":
+        return profiling.exploratory(df, feats)
+    if kind == "regression":
+        numeric = [c for c in feats if is_numeric(field_types(df)[c])]
+        return modelling.linear_regression_analysis(df, numeric, target, key)[1]
+    if kind == "classification":
+        text, numeric = split_features(df, feats)
+        return modelling.logistic_analysis(df, text, numeric, target, key)[1]
+    if kind == "clustering":
+        numeric = [c for c in feats if is_numeric(field_types(df)[c])]
+        _, scored = fit_clusters(df, numeric, "kmeans", n_clusters)
+        return cluster_summary(scored, numeric)
+    raise ValueError(f"unsupported analysis type: {kind}")
+
+
 def cluster_summary(scored: DataFrame, features: Sequence[str], decimals: int | None = None) -> DataFrame:
     """Per cluster: size and the mean of its rows per feature (the centre)."""
     out = scored.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(

@@ -10,6 +10,7 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
@@ -56,6 +57,9 @@ def _estimator(task: str, algorithm: str, n_inputs: int, n_classes: int):
             "gaussian_mixture": GaussianMixture(k=3, seed=42),
         }[algorithm]
     if task == "classification":
+        if algorithm == "gbt" and n_classes > 2:
+            # Boosted trees are binary in Spark: one model per class for more classes.
+            return OneVsRest(classifier=GBTClassifier(seed=42), parallelism=2)
         return {
             "random_forest": RandomForestClassifier(seed=42),
             "gbt": GBTClassifier(seed=42),
@@ -99,7 +103,8 @@ def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits:
     fitted on the rows of its dataset (found through the upload log) with its
     algorithm and declared inputs; fits run concurrently as separate Spark
     jobs. Each model scores its own valid requests, and all predictions are
-    written once and returned.
+    written once and returned. A model whose fit fails gives NULL predictions
+    and the error's name for its requests.
     """
     run = validate_requests(spark, tables_dir)
     typed = spark.read.parquet(f"{run}/inputs")
@@ -112,10 +117,22 @@ def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits:
 
     def one(entry) -> DataFrame:
         table = tables[kinds[entry["dataset_id"]]].where(F.col("dataset_id") == entry["dataset_id"])
-        model, inputs = fit_catalog_model(table, entry)
-        wide = score.wide_inputs(typed.where(F.col("model_key") == entry["model_key"]), inputs)
+        mine = typed.where(F.col("model_key") == entry["model_key"])
+        try:
+            model, inputs = fit_catalog_model(table, entry)
+        except Exception as exc:  # a model that cannot be fitted leaves its requests unscored
+            return mine.select("request_id").distinct().select(
+                "request_id",
+                F.lit(entry["model_key"]).alias("model_key"),
+                F.lit(None).cast("double").alias("prediction"),
+                F.lit(type(exc).__name__).alias("error"),
+            )
+        wide = score.wide_inputs(mine, inputs)
         return model.transform(wide).select(
-            "request_id", F.lit(entry["model_key"]).alias("model_key"), F.col("prediction").cast("double")
+            "request_id",
+            F.lit(entry["model_key"]).alias("model_key"),
+            F.col("prediction").cast("double"),
+            F.lit(None).cast("string").alias("error"),
         )
 
     with ThreadPoolExecutor(max_workers=parallel_fits) as pool:

@@ -175,3 +175,11 @@ def test_logistic_analysis_matches_maximum_likelihood(spark):
     pos, neg = score[y[split]], score[~y[split]]
     auc = np.mean([(a > b) + 0.5 * (a == b) for a in pos for b in neg])
     assert got["train_auc"] == pytest.approx(auc, abs=0.01)
+
+
+def test_run_analysis_dispatches_and_rejects_unknown(regression_frame):
+    assert models.run_analysis(regression_frame, "exploratory", ["a", "c"]).count() == 2
+    assert models.run_analysis(regression_frame, "regression", ["a", "c"], "y").count() == 3
+    assert models.run_analysis(regression_frame, "clustering", ["a", "c"]).count() == 3
+    with pytest.raises(ValueError):
+        models.run_analysis(regression_frame, "forecast", ["a"], "y")
