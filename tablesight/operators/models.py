@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tablesight.functions.hashing import hash_bucket, is_train
 from tablesight.functions.types import as_double, field_types, is_numeric, is_text, require_columns
-from tablesight.operators.evaluate import classification_metrics, regression_metrics, silhouette
+from tablesight.operators.evaluate import silhouette
 
 CLASSIFIERS = ("random_forest", "gbt", "logistic", "decision_tree", "neural_network")
 

@@ -22,6 +22,7 @@ from tablesight.operators import models, score
 from tablesight.plans.advice import latest_uploads
 from tablesight.plans.tables import read_table
 from tablesight.session import new_run_dir
+from tablesight.sources.store import DatasetStore
 
 PARSED_COLUMNS = ["request_id", "model_key", "status", "bad_feature", "n_inputs"]
 
@@ -113,10 +114,13 @@ def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits:
         r["dataset_id"]: r["content_kind"]
         for r in latest_uploads(read_table(spark, tables_dir, "uploads")).select("dataset_id", "content_kind").collect()
     }
-    tables = {k: read_table(spark, tables_dir, k) for k in ("staff", "products", "houses")}
+    stores = {}
+    for k in sorted({kinds[e["dataset_id"]] for e in catalog}):
+        stores[k] = DatasetStore(spark, f"{run}/store/{k}")
+        stores[k].write(read_table(spark, tables_dir, k), "dataset_id")
 
     def one(entry) -> DataFrame:
-        table = tables[kinds[entry["dataset_id"]]].where(F.col("dataset_id") == entry["dataset_id"])
+        table = stores[kinds[entry["dataset_id"]]].read(entry["dataset_id"])
         mine = typed.where(F.col("model_key") == entry["model_key"])
         try:
             model, inputs = fit_catalog_model(table, entry)

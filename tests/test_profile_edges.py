@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tablesight.operators import distribution, profile
 from tablesight.operators.quantiles import exact_quantiles
