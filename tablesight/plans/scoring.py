@@ -116,8 +116,9 @@ def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits:
     }
     stores = {}
     for k in sorted({kinds[e["dataset_id"]] for e in catalog}):
-        stores[k] = DatasetStore(spark, f"{run}/store/{k}")
-        stores[k].write(read_table(spark, tables_dir, k), "dataset_id")
+        store = DatasetStore(spark, f"{run}/store/{k}")
+        store.write(read_table(spark, tables_dir, k), "dataset_id")
+        stores[k] = store.snapshot()
 
     def one(entry) -> DataFrame:
         table = stores[kinds[entry["dataset_id"]]].read(entry["dataset_id"])
