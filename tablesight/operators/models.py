@@ -200,7 +200,7 @@ def cross_validated(
     task: str,
     algorithm: str,
     folds: int = 3,
-    parallelism: int = 4,
+    parallelism: int = 8,
     grid=None,
 ) -> DataFrame:
     """Grid search with k-fold cross-validation on the hash-selected 80 % training part.
