@@ -110,10 +110,9 @@ def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits:
     run = validate_requests(spark, tables_dir)
     typed = spark.read.parquet(f"{run}/inputs")
     catalog = read_table(spark, tables_dir, "saved_models").collect()
-    kinds = {
-        r["dataset_id"]: r["content_kind"]
-        for r in latest_uploads(read_table(spark, tables_dir, "uploads")).select("dataset_id", "content_kind").collect()
-    }
+    wanted = sorted({e["dataset_id"] for e in catalog})
+    uploads = read_table(spark, tables_dir, "uploads").where(F.col("dataset_id").isin(wanted))
+    kinds = {r["dataset_id"]: r["content_kind"] for r in latest_uploads(uploads).select("dataset_id", "content_kind").collect()}
     stores = {}
     for k in sorted({kinds[e["dataset_id"]] for e in catalog}):
         store = DatasetStore(spark, f"{run}/store/{k}")
