@@ -97,7 +97,7 @@ def fit_catalog_model(table: DataFrame, entry) -> tuple:
     return model, inputs
 
 
-def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits: int = 4) -> DataFrame:
+def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits: int = 8) -> DataFrame:
     """One prediction per valid request, from a model of the request's catalog entry fitted on its upload.
 
     The model catalog stores no fitted parameters, so each catalog model is
