@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesight.functions.constants import one_row
 from tablesight.functions.types import as_double, field_types
 from tablesight.operators.profile import quartiles
 
@@ -23,61 +24,54 @@ def histogram_auto(df: DataFrame, column: str) -> DataFrame:
     Sturges width (max-min)/(log2(n)+1); with IQR 0 the Sturges width is used.
     Bin i spans [min + i*step, min + (i+1)*step) with step = (max-min)/bins and
     the last bin also holds max. A constant column gets one bin [v-0.5, v+0.5].
-    Two passes: statistics (one row) and a grouped count; empty bins included.
+    The edges come from one-row statistics (count, range, quartiles) and enter
+    the binning pass as constants; empty bins are included.
     """
+    spark = df.sparkSession
     types = field_types(df)
     x = as_double(column, types[column])
     vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
+    empty = spark.createDataFrame([], "bin int, left double, right double, count bigint")
     stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-    q = quartiles(df, [column]).select("q25", "q75")
-    stats = stats.where(F.col("n") > 0).crossJoin(q)
-
-    n = F.col("n").cast("double")
+    q = one_row(quartiles(df, [column]).select("q25", "q75"))
+    q25 = F.lit(q.get("q25")).cast("double")
+    q75 = F.lit(q.get("q75")).cast("double")
     span = F.col("hi") - F.col("lo")
-    iqr = F.col("q75") - F.col("q25")
-    sturges = span / (F.log2(n) + 1.0)
-    fd = 2.0 * iqr * F.pow(n, -1.0 / 3.0)
-    width = F.when(iqr > 0, F.least(fd, sturges)).otherwise(sturges)
-    bins = F.when(span > 0, F.greatest(F.ceil(span / width), F.lit(1))).otherwise(F.lit(1)).cast("int")
-    edges = stats.select(
-        "n",
-        F.when(span > 0, F.col("lo")).otherwise(F.col("lo") - 0.5).alias("first"),
-        F.when(span > 0, F.col("hi")).otherwise(F.col("hi") + 0.5).alias("last"),
-        bins.alias("bins"),
-    ).withColumn("step", (F.col("last") - F.col("first")) / F.col("bins"))
+    edges = one_row(
+        stats.where(F.col("n") > 0).select(
+            F.when(span > 0, F.col("lo")).otherwise(F.col("lo") - 0.5).alias("first"),
+            F.when(span > 0, F.col("hi")).otherwise(F.col("hi") + 0.5).alias("last"),
+            auto_bins(F.col("n"), F.col("lo"), F.col("hi"), q25, q75).alias("bins"),
+        )
+    )
+    if not edges:
+        return empty
+    first, last, bins = edges["first"], edges["last"], int(edges["bins"])
+    step = F.lit((last - first) / bins)
 
     def left_of(i: Column) -> Column:
-        return F.when(i >= F.col("bins"), F.col("last")).otherwise(F.col("first") + i * F.col("step"))
+        return F.when(i >= bins, F.lit(last)).otherwise(F.lit(first) + i * step)
 
-    # The one-row edges frame is joined to every value: a broadcast of one row.
     guess = F.least(
-        F.greatest(
-            F.floor((F.col("x") - F.col("first")) / (F.col("last") - F.col("first")) * F.col("bins")),
-            F.lit(0),
-        ),
-        F.col("bins") - 1,
+        F.greatest(F.floor((F.col("x") - F.lit(first)) / F.lit(last - first) * F.lit(bins)), F.lit(0)),
+        F.lit(bins - 1),
     ).cast("int")
-    placed = vals.crossJoin(F.broadcast(edges)).withColumn("_g", guess)
+    placed = vals.withColumn("_g", guess)
     placed = placed.withColumn(
         "_g", F.when(F.col("x") < left_of(F.col("_g")), F.col("_g") - 1).otherwise(F.col("_g"))
     ).withColumn(
         "bin",
-        F.when(
-            (F.col("x") >= left_of(F.col("_g") + 1)) & (F.col("_g") != F.col("bins") - 1), F.col("_g") + 1
-        ).otherwise(F.col("_g")),
+        F.when((F.col("x") >= left_of(F.col("_g") + 1)) & (F.col("_g") != bins - 1), F.col("_g") + 1).otherwise(
+            F.col("_g")
+        ),
     )
     counts = placed.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    all_bins = edges.select(
-        "first", "last", "step", "bins", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin")
-    )
-    return (
-        all_bins.join(counts, "bin", "left")
-        .select(
-            F.col("bin").cast("int").alias("bin"),
-            left_of(F.col("bin")).alias("left"),
-            left_of(F.col("bin") + 1).alias("right"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        )
+    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return all_bins.join(counts, "bin", "left").select(
+        F.col("bin").cast("int").alias("bin"),
+        left_of(F.col("bin")).alias("left"),
+        left_of(F.col("bin") + 1).alias("right"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesight.functions.constants import one_row
 from tablesight.functions.ranking import global_cumulative_sum
 
 
@@ -76,7 +77,7 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, decimals: i
     squared distance to another cluster; s = (b - a)/max(a, b), 0 for a point
     alone in its cluster. Mean squared distances come from per-cluster sums
     (size, sum of coordinates, sum of squared norms), so the cost is one pass
-    plus a join with one row per cluster, never all pairs of points.
+    plus one summary per cluster, never all pairs of points.
     """
     xs = [F.col(c).cast("double") for c in features]
     pts = df.select(F.col(cluster).alias("_k"), *[x.alias(f"_x{i}") for i, x in enumerate(xs)])
@@ -87,11 +88,20 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, decimals: i
         F.sum("_nn").alias("_cs2"),
         *[F.sum(f"_x{i}").alias(f"_cs{i}") for i in range(len(xs))],
     )
-    # One row per cluster: a bounded table broadcast to every point.
-    centres = stats.select(
-        F.collect_list(F.struct("_k", "_cn", "_cs2", *[f"_cs{i}" for i in range(len(xs))])).alias("_clusters")
+    # One summary per cluster (k rows), carried into the point pass as constants.
+    summaries = [r.asDict() for r in stats.collect()]
+    centres = F.array(
+        *[
+            F.struct(
+                F.lit(c["_k"]).alias("_k"),
+                F.lit(c["_cn"]).cast("double").alias("_cn"),
+                F.lit(c["_cs2"]).cast("double").alias("_cs2"),
+                *[F.lit(c[f"_cs{i}"]).cast("double").alias(f"_cs{i}") for i in range(len(xs))],
+            )
+            for c in summaries
+        ]
     )
-    joined = pts.crossJoin(F.broadcast(centres))
+    joined = pts.withColumn("_clusters", centres)
 
     def mean_sq(c):
         dot = sum((F.col(f"_x{i}") * c[f"_cs{i}"] for i in range(len(xs))), F.lit(0.0))
@@ -116,8 +126,16 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, decimals: i
 
 def truth_vs_prediction(df: DataFrame, keep: Sequence[str], truth: str, prediction: str) -> DataFrame:
     """Points of a truth-against-prediction chart with the diagonal's end points on every row."""
-    bounds = df.agg(
-        F.least(F.min(truth), F.min(prediction)).alias("line_min"),
-        F.greatest(F.max(truth), F.max(prediction)).alias("line_max"),
+    b = one_row(
+        df.agg(
+            F.least(F.min(truth), F.min(prediction)).alias("line_min"),
+            F.greatest(F.max(truth), F.max(prediction)).alias("line_max"),
+        )
+    )
+    return df.select(
+        *keep,
+        truth,
+        prediction,
+        F.lit(b.get("line_min")).cast("double").alias("line_min"),
+        F.lit(b.get("line_max")).cast("double").alias("line_max"),
     )
-    return df.crossJoin(F.broadcast(bounds)).select(*keep, truth, prediction, "line_min", "line_max")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesight.functions.constants import one_row
 from tablesight.functions.hashing import hash_bucket, is_train
 from tablesight.functions.types import as_double, field_types, is_numeric, is_text, require_columns
 from tablesight.operators.evaluate import silhouette
@@ -347,12 +348,12 @@ def cluster_summary(scored: DataFrame, features: Sequence[str], decimals: int |
 def clustering_report(scored: DataFrame, features: Sequence[str], decimals: int = 2) -> DataFrame:
     """Sizes, centres rounded to ``decimals`` (named 'Cluster i') and the silhouette on every row."""
     summary = cluster_summary(scored, features, decimals)
-    sil = silhouette(scored, features, "prediction", 4)
-    return summary.crossJoin(F.broadcast(sil)).select(
+    sil = one_row(silhouette(scored, features, "prediction", 4)).get("silhouette")
+    return summary.select(
         F.concat(F.lit("Cluster "), F.col("cluster").cast("string")).alias("cluster"),
         F.col("size").cast("long"),
         *[F.col(c).alias(f"centre_{c}") for c in features],
-        "silhouette",
+        F.lit(sil).cast("double").alias("silhouette"),
     )
 
 

@@ -1,8 +1,8 @@
 """Preparing tables for modelling: imputation, scaling, encoding, PCA, outliers, label handling.
 
-Statistics are computed by one aggregation and brought back to the rows with a
-cross join of the one-row result (a broadcast of a single row), so every step
-stays lazy and nothing is collected to the driver.
+Statistics are computed by one aggregation; the one-row result then enters the
+row-level plan as constants, as a fitted scaler carries its statistics, and
+the rows themselves never leave the executors.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesight.functions.constants import one_row
 from tablesight.functions.hashing import split_label
 from tablesight.functions.ranking import global_row_number
 from tablesight.functions.types import as_double, field_types, is_numeric, require_columns
@@ -51,10 +52,13 @@ def impute(
         )
     else:
         raise ValueError(f"unknown imputation strategy: {strategy}")
-    joined = df.crossJoin(F.broadcast(fills))
-    return joined.select(
+    values = one_row(fills)
+    return df.select(
         *keep,
-        *[F.coalesce(as_double(c, types[c]), F.col(f"_fill{i}")).alias(c) for i, c in enumerate(columns)],
+        *[
+            F.coalesce(as_double(c, types[c]), F.lit(values.get(f"_fill{i}")).cast("double")).alias(c)
+            for i, c in enumerate(columns)
+        ],
     )
 
 
@@ -76,12 +80,12 @@ def scale_std(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -
     """
     types = field_types(df)
     rows = complete_cases(df, columns)
-    sds = rows.agg(*[F.stddev_samp(as_double(c, types[c])).alias(f"_sd{i}") for i, c in enumerate(columns)])
+    sds = one_row(rows.agg(*[F.stddev_samp(as_double(c, types[c])).alias(f"_sd{i}") for i, c in enumerate(columns)]))
     scaled = [
-        F.when(F.col(f"_sd{i}") > 0, as_double(c, types[c]) / F.col(f"_sd{i}")).otherwise(F.lit(0.0))
+        as_double(c, types[c]) / F.lit(sds[f"_sd{i}"]) if (sds.get(f"_sd{i}") or 0) > 0 else F.lit(0.0)
         for i, c in enumerate(columns)
     ]
-    return rows.crossJoin(F.broadcast(sds)).select(*keep, F.array(*scaled).alias("features"))
+    return rows.select(*keep, F.array(*scaled).alias("features"))
 
 
 def category_index(df: DataFrame, column: str) -> DataFrame:
@@ -102,9 +106,9 @@ def encode_index(df: DataFrame, column: str, keep: Sequence[str] = (), output: s
     """Replace a text column by its frequency index (double); NULL gets the number of categories."""
     output = output or f"{column}_index"
     idx = category_index(df, column)
-    k = idx.agg(F.count(F.lit(1)).cast("double").alias("_k"))
-    joined = df.join(idx, df[column] == idx["value"], "left").crossJoin(F.broadcast(k))
-    return joined.select(*keep, F.coalesce(F.col("index"), F.col("_k")).alias(output))
+    k = float(idx.count())
+    joined = df.join(idx, df[column] == idx["value"], "left")
+    return joined.select(*keep, F.coalesce(F.col("index"), F.lit(k)).alias(output))
 
 
 def pca_explained(df: DataFrame, columns: Sequence[str], k: int = 2) -> DataFrame:
@@ -144,22 +148,30 @@ def zscore_outliers(
     column with deviation 0 or undefined gives no rows.
     """
     types = field_types(df)
-    stats = df.agg(
-        *[
-            x
-            for i, c in enumerate(columns)
-            for x in (F.avg(as_double(c, types[c])).alias(f"_m{i}"), F.stddev_samp(as_double(c, types[c])).alias(f"_s{i}"))
-        ]
+    stats = one_row(
+        df.agg(
+            *[
+                x
+                for i, c in enumerate(columns)
+                for x in (
+                    F.avg(as_double(c, types[c])).alias(f"_m{i}"),
+                    F.stddev_samp(as_double(c, types[c])).alias(f"_s{i}"),
+                )
+            ]
+        )
     )
     pairs = [
         F.struct(
             F.lit(c).alias("column"),
             as_double(c, types[c]).alias("value"),
-            F.try_divide(as_double(c, types[c]) - F.col(f"_m{i}"), F.col(f"_s{i}")).alias("zscore"),
+            F.try_divide(
+                as_double(c, types[c]) - F.lit(stats.get(f"_m{i}")).cast("double"),
+                F.lit(stats.get(f"_s{i}")).cast("double"),
+            ).alias("zscore"),
         )
         for i, c in enumerate(columns)
     ]
-    long = df.crossJoin(F.broadcast(stats)).select(*keep, F.inline(F.array(*pairs)))
+    long = df.select(*keep, F.inline(F.array(*pairs)))
     return long.where(F.abs(F.col("zscore")) > threshold).select("column", *keep, "value", "zscore")
 
 

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesight.functions.constants import one_row
 from tablesight.functions.hashing import is_train
 from tablesight.operators import evaluate, models, prepare, runlog
 from tablesight.plans.tables import read_table
@@ -49,17 +50,20 @@ def linear_regression_analysis(df: DataFrame, features: list[str], target: str,
     model = pipeline.fit(train)
     lr = model.stages[-1]
     terms = [(f, float(c)) for f, c in zip(features, lr.coefficients.toArray())] + [("intercept", float(lr.intercept))]
-    spark = df.sparkSession
-    coef = spark.createDataFrame(terms, "term string, coefficient double").withColumn(
-        "position", F.monotonically_increasing_id()
+    metrics = one_row(evaluate.regression_metrics(model.transform(test)))
+    counts = one_row(
+        frame.agg(
+            F.count(F.when(is_train(F.col(key)), F.lit(1))).alias("train_rows"),
+            F.count(F.when(~is_train(F.col(key)), F.lit(1))).alias("test_rows"),
+        )
     )
-    metrics = evaluate.regression_metrics(model.transform(test)).select("rmse", "mae", "r2")
-    counts = frame.agg(
-        F.count(F.when(is_train(F.col(key)), F.lit(1))).alias("train_rows"),
-        F.count(F.when(~is_train(F.col(key)), F.lit(1))).alias("test_rows"),
-    )
-    result = coef.crossJoin(F.broadcast(metrics)).crossJoin(F.broadcast(counts)).select(
-        "term", "coefficient", "rmse", "mae", "r2", F.col("train_rows").cast("long"), F.col("test_rows").cast("long")
+    rows = [
+        (t, c, metrics.get("rmse"), metrics.get("mae"), metrics.get("r2"), counts["train_rows"], counts["test_rows"])
+        for t, c in terms
+    ]
+    result = df.sparkSession.createDataFrame(
+        rows,
+        "term string, coefficient double, rmse double, mae double, r2 double, train_rows bigint, test_rows bigint",
     )
     return model, result
 
@@ -99,19 +103,15 @@ def logistic_analysis(df: DataFrame, text: list[str], numeric: list[str], target
     lr = LogisticRegression(regParam=0.0, elasticNetParam=0.0, maxIter=200, tol=1e-10, fitIntercept=True)
     fitted = lr.fit(train)
     model = PipelineModel(stages=[*prep.stages, fitted])
-    scored_test = fitted.transform(test)
-    m = evaluate.classification_metrics(scored_test)
-    labels = test.agg(F.count_distinct("label").alias("_labels"))
+    m = one_row(evaluate.classification_metrics(fitted.transform(test)))
+    labels = one_row(test.agg(F.count_distinct("label").alias("labels")))["labels"]
     train_scored = fitted.transform(train).select(
         vector_to_array("probability")[1].alias("score"), (F.col("label") == 1.0).alias("positive")
     )
-    auc = evaluate.auc_rank(train_scored, "score", "positive").select(F.col("auc").alias("train_auc"))
-    result = m.crossJoin(labels).crossJoin(auc).select(
-        F.col("total").alias("test_rows"),
-        "correct",
-        "accuracy",
-        "train_auc",
-        ((F.col("total") < 10) | (F.col("_labels") < 2)).alias("warning"),
+    auc = one_row(evaluate.auc_rank(train_scored, "score", "positive")).get("auc")
+    result = df.sparkSession.createDataFrame(
+        [(m["total"], m["correct"], m["accuracy"], auc, m["total"] < 10 or labels < 2)],
+        "test_rows bigint, correct bigint, accuracy double, train_auc double, warning boolean",
     )
     return model, result
 
