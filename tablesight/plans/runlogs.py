@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.operators import runlog
+from tablesight.operators.quantiles import exact_quantiles, pivot_probs
 from tablesight.plans.advice import latest_uploads
 from tablesight.plans.tables import read_table
 
@@ -99,3 +100,52 @@ SELECT dataset_id, 'model_' || array_to_string(features, '_') || '_' || coalesce
 FROM task_runs WHERE status = 'completed' AND model_key IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY dataset_id, reuse_key ORDER BY event_at DESC, model_key DESC) = 1
 """
+
+
+def run_durations(task_runs: DataFrame) -> DataFrame:
+    """Per task type: runs, final outcomes and exact median / 90th percentile run time in minutes.
+
+    A run's final record is its record with the greatest (event_at, status);
+    its duration runs from its earliest ``running`` record to the final record
+    when that record is completed or failed. Durations per task type go through
+    the distributed exact quantiles, so a busy task type is not one task.
+    """
+    per_run = task_runs.groupBy("run_id").agg(
+        F.min("task_type").alias("task_type"),
+        F.min(F.when(F.col("status") == "running", F.col("event_at"))).alias("started"),
+        F.max_by(F.struct("status", "event_at"), F.struct("event_at", "status")).alias("final"),
+    )
+    finished = F.col("final.status").isin("completed", "failed")
+    minutes = (F.unix_micros(F.col("final.event_at").cast("timestamp")) - F.unix_micros(F.col("started").cast("timestamp"))) / 6e7
+    runs = per_run.select("task_type", F.col("final.status").alias("final_status"), F.when(finished, minutes).alias("value"))
+    counts = runs.groupBy("task_type").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.count(F.when(F.col("final_status") == "completed", F.lit(1))).cast("long").alias("completed"),
+        F.count(F.when(F.col("final_status") == "failed", F.lit(1))).cast("long").alias("failed"),
+        F.count(F.when(~F.col("final_status").isin("completed", "failed"), F.lit(1))).cast("long").alias("unfinished"),
+    )
+    q = exact_quantiles(runs.where(F.col("value").isNotNull()).select("task_type", "value"), ["task_type"], [0.5, 0.9])
+    wide = pivot_probs(q, ["task_type"], [0.5, 0.9], ["median_minutes", "p90_minutes"])
+    return counts.join(wide, "task_type", "left")
+
+
+def task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long analysis tasks take and how they end, per task type, from the task log."""
+    return run_durations(read_table(spark, tables_dir, "task_runs"))
+
+
+TASK_DURATIONS_SQL = """
+WITH r AS (SELECT run_id, min(task_type) AS task_type,
+                  min(event_at) FILTER (WHERE status = 'running') AS started,
+                  arg_max(status, (event_at, status)) AS final_status,
+                  max(event_at) AS ended
+           FROM task_runs GROUP BY run_id),
+d AS (SELECT task_type, final_status,
+             CASE WHEN final_status IN ('completed', 'failed')
+                  THEN (epoch_us(ended) - epoch_us(started)) / 6e7 END AS value FROM r)
+SELECT task_type, count(*)::BIGINT AS runs, count(*) FILTER (WHERE final_status = 'completed')::BIGINT AS completed,
+       count(*) FILTER (WHERE final_status = 'failed')::BIGINT AS failed,
+       count(*) FILTER (WHERE final_status NOT IN ('completed', 'failed'))::BIGINT AS unfinished,
+       quantile_cont(value, 0.5) AS median_minutes, quantile_cont(value, 0.9) AS p90_minutes
+FROM d GROUP BY task_type
+"""
