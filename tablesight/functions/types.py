@@ -115,3 +115,27 @@ def nan_to_null(df: DataFrame) -> DataFrame:
         else:
             out.append(F.col(f.name))
     return df.select(*out)
+
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def canonical_key(name: str, dt: T.DataType) -> Column:
+    """A grouping key equal for equal values and NULL for a missing one, without text conversion.
+
+    Integers group as longs, floating values as doubles (NaN missing, -0.0
+    equal to 0.0); everything else groups by its canonical text. Use it where
+    only distinctness matters; use ``canonical_text`` where values are shown.
+    """
+    c = F.col(name)
+    none_long = F.lit(None).cast("long")
+    none_double = F.lit(None).cast("double")
+    none_text = F.lit(None).cast("string")
+    if isinstance(dt, _INTEGRAL):
+        return F.when(c.isNotNull(), F.struct(c.cast("long").alias("i"), none_double.alias("d"), none_text.alias("s")))
+    if is_floating(dt):
+        d = F.nanvl(c.cast("double"), none_double)
+        d = F.when(d == 0, F.lit(0.0)).otherwise(d)
+        return F.when(d.isNotNull(), F.struct(none_long.alias("i"), d.alias("d"), none_text.alias("s")))
+    t = canonical_text(name, dt)
+    return F.when(t.isNotNull(), F.struct(none_long.alias("i"), none_double.alias("d"), t.alias("s")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablesight.functions.types import (
     as_double,
+    canonical_key,
     canonical_text,
     column_kind,
     field_types,
@@ -64,9 +65,21 @@ def long_numeric(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
     return df.select(*keys, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column, value, count`` for every distinct value; missing values form the NULL group."""
-    return long_text(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+def long_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Unpivot to ``(column, value)`` where value is a typed grouping key (see ``canonical_key``)."""
+    types = field_types(df)
+    pairs = [F.struct(F.lit(c).alias("column"), canonical_key(c, types[c]).alias("value")) for c in columns]
+    return df.select(F.inline(F.array(*pairs)))
+
+
+def value_counts(df: DataFrame, columns: Sequence[str], typed: bool = False) -> DataFrame:
+    """``column, value, count`` for every distinct value; missing values form the NULL group.
+
+    ``value`` is the canonical text, or with ``typed`` a typed key that avoids
+    converting numbers to text when only distinctness is needed.
+    """
+    long = long_keys(df, columns) if typed else long_text(df, columns)
+    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
 def value_stats(counts: DataFrame) -> DataFrame:
@@ -98,7 +111,7 @@ def value_stats(counts: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column, distinct_count, distinct_with_null`` (a missing value counts as one more)."""
     columns = column_list(df, columns)
-    stats = value_stats(value_counts(df, columns))
+    stats = value_stats(value_counts(df, columns, typed=True))
     return (
         columns_frame(df, columns)
         .join(stats, "column", "left")
@@ -309,7 +322,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     types = field_types(df)
     numeric = [c for c in columns if is_numeric(types[c])]
     frame = columns_frame(df, columns)
-    stats = value_stats(value_counts(df, columns)).select("column", "rows", "null_count", "distinct")
+    stats = value_stats(value_counts(df, columns, typed=True)).select("column", "rows", "null_count", "distinct")
     out = frame.join(stats, "column", "left")
     if numeric:
         m = numeric_moments(df, numeric).select("column", "min", "max", "mean", "stddev")
