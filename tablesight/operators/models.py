@@ -345,9 +345,22 @@ def cluster_summary(scored: DataFrame, features: Sequence[str], decimals: int |
     return out
 
 
-def clustering_report(scored: DataFrame, features: Sequence[str], decimals: int = 2) -> DataFrame:
-    """Sizes, centres rounded to ``decimals`` (named 'Cluster i') and the silhouette on every row."""
+def clustering_report(
+    scored: DataFrame, features: Sequence[str], decimals: int = 2, centres: list[list[float]] | None = None
+) -> DataFrame:
+    """Sizes, centres rounded to ``decimals`` (named 'Cluster i') and the silhouette on every row.
+
+    Centres are the means of each cluster's rows unless ``centres`` (for
+    example a mixture's component means, one list per cluster) is given.
+    """
     summary = cluster_summary(scored, features, decimals)
+    if centres is not None:
+        sizes = {r["cluster"]: r["size"] for r in summary.collect()}
+        rows = [
+            (i, int(sizes.get(i, 0)), *[round(float(v), decimals) for v in centre]) for i, centre in enumerate(centres)
+        ]
+        schema = "cluster int, size bigint, " + ", ".join(f"{c} double" for c in features)
+        summary = scored.sparkSession.createDataFrame(rows, schema)
     sil = one_row(silhouette(scored, features, "prediction", 4)).get("silhouette")
     return summary.select(
         F.concat(F.lit("Cluster "), F.col("cluster").cast("string")).alias("cluster"),

@@ -140,8 +140,11 @@ def clustering_analysis(spark: SparkSession, tables_dir: str, dataset_id: int =
 
 def _clustering(spark: SparkSession, tables_dir: str, table: str, features: list[str], algorithm: str, restarts: int = 1):
     df = read_table(spark, tables_dir, table)
-    _, scored = models.fit_clusters(df, features, algorithm, 3, restarts=restarts)
-    return models.clustering_report(scored.persist(), features, 2)
+    model, scored = models.fit_clusters(df, features, algorithm, 3, restarts=restarts)
+    centres = None
+    if algorithm == "gaussian_mixture":
+        centres = [list(g.mean.toArray()) for g in model.stages[-1].gaussians]
+    return models.clustering_report(scored.persist(), features, 2, centres)
 
 
 def cluster_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
