@@ -109,3 +109,24 @@ def test_rfe_job_matches_least_squares(spark, tables):
     drop = feats[max(i for i, v in enumerate(sq) if v == sq.min())]
     got = {r["feature"]: r["ranking"] for r in selection.rfe_support(spark, tables).collect()}
     assert got[drop] == 2 and sum(v == 1 for v in got.values()) == 5
+
+
+def test_task_runner_outcomes(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    from tablesight.plans import tasks
+
+    out = tasks.run_task(spark, tables).toPandas()
+    runs = read_table(spark, tables, "task_runs")
+    requested = {
+        r["run_id"]: (r["task_type"], list(r["features"]))
+        for r in runs.select("run_id", "task_type", "features").collect()
+    }
+    assert out["run_id"].is_unique and set(out["run_id"]) == set(requested)
+    assert set(out["status"]) <= {"completed", "failed"}
+    assert out[out["status"] == "failed"]["reason"].notna().all()
+    for r in out.itertuples():
+        assert set(r.features_used) <= set(requested[r.run_id][1])
+        if r.status == "completed" and r.task_type in ("regression", "classification", "clustering"):
+            assert r.model_path is not None
+        if requested[r.run_id][0] == "forecast":
+            assert r.reason == "unsupported_task"
