@@ -35,10 +35,9 @@ from tablesight.operators.evaluate import silhouette
 
 CLASSIFIERS = ("random_forest", "gbt", "logistic", "decision_tree", "neural_network")
 
-# Tree learning settings that change speed, not results: node ids are cached
-# between levels instead of re-walking the trees, and more nodes are split per
-# pass over the data so deep trees need fewer passes.
-TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 512, "checkpointInterval": 10}
+# Tree learning setting that changes speed, not results: more nodes are split
+# per pass over the data, so deep trees need fewer passes.
+TREE_SPEED = {"maxMemoryInMB": 512}
 REGRESSORS = ("random_forest", "gbt", "linear", "decision_tree")
 CLUSTERERS = ("kmeans", "bisecting_kmeans", "gaussian_mixture")
 
