@@ -82,18 +82,24 @@ def value_counts(df: DataFrame, columns: Sequence[str], typed: bool = False) ->
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def value_stats(counts: DataFrame) -> DataFrame:
-    """Per column from value counts: distinct non-null values, nulls, rows, most and least common.
+def value_stats(counts: DataFrame, extremes: bool = True) -> DataFrame:
+    """Per column from value counts: distinct non-null values, nulls, rows, and (with ``extremes``)
+    the most and least common values.
 
     Order is count descending, then value ascending; most is the first value in
     that order and least the last.
     """
     nonnull = F.col("value").isNotNull()
-    order = F.struct((-F.col("count")).alias("k"), F.col("value").alias("v"))
-    return counts.groupBy("column").agg(
+    base = [
         F.count(F.when(nonnull, F.lit(1))).alias("distinct"),
         F.coalesce(F.sum(F.when(~nonnull, F.col("count"))), F.lit(0)).cast("long").alias("null_count"),
         F.sum("count").cast("long").alias("rows"),
+    ]
+    if not extremes:
+        return counts.groupBy("column").agg(*base)
+    order = F.struct((-F.col("count")).alias("k"), F.col("value").alias("v"))
+    return counts.groupBy("column").agg(
+        *base,
         F.min(F.when(nonnull, order)).alias("_most"),
         F.max(F.when(nonnull, order)).alias("_least"),
     ).select(
@@ -111,7 +117,7 @@ def value_stats(counts: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column, distinct_count, distinct_with_null`` (a missing value counts as one more)."""
     columns = column_list(df, columns)
-    stats = value_stats(value_counts(df, columns, typed=True))
+    stats = value_stats(value_counts(df, columns, typed=True), extremes=False)
     return (
         columns_frame(df, columns)
         .join(stats, "column", "left")
@@ -176,35 +182,36 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     )
 
 
-def numeric_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column, count, mean, stddev, variance, var_pop, min, max`` over non-missing values, one pass."""
+MOMENTS = ("count", "mean", "stddev", "variance", "var_pop", "min", "max")
+_MOMENT_AGGS = {
+    "count": F.count,
+    "mean": F.avg,
+    "stddev": F.stddev_samp,
+    "variance": F.var_samp,
+    "var_pop": F.var_pop,
+    "min": F.min,
+    "max": F.max,
+}
+
+
+def numeric_moments(df: DataFrame, columns: Sequence[str], stats: Sequence[str] = MOMENTS) -> DataFrame:
+    """``column`` and the chosen statistics of non-missing values (count, mean, stddev, variance,
+    var_pop, min, max), all columns in one pass. Asking only for what is needed keeps the
+    generated aggregation code small."""
     types = field_types(df)
     aggs: list[Column] = []
     for i, c in enumerate(columns):
         x = as_double(c, types[c])
-        aggs += [
-            F.count(x).alias(f"_c{i}"),
-            F.avg(x).alias(f"_m{i}"),
-            F.stddev_samp(x).alias(f"_s{i}"),
-            F.var_samp(x).alias(f"_v{i}"),
-            F.var_pop(x).alias(f"_p{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
-        ]
+        aggs += [_MOMENT_AGGS[st](x).alias(f"_{st}{i}") for st in stats]
     agg = df.agg(*aggs)
+    cast = {"count": "long"}
     return agg.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(c).alias("column"),
-                        F.col(f"_c{i}").cast("long").alias("count"),
-                        F.col(f"_m{i}").alias("mean"),
-                        F.col(f"_s{i}").alias("stddev"),
-                        F.col(f"_v{i}").alias("variance"),
-                        F.col(f"_p{i}").alias("var_pop"),
-                        F.col(f"_lo{i}").alias("min"),
-                        F.col(f"_hi{i}").alias("max"),
+                        *[F.col(f"_{st}{i}").cast(cast.get(st, "double")).alias(st) for st in stats],
                     )
                     for i, c in enumerate(columns)
                 ]
@@ -221,7 +228,7 @@ def quartiles(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample stddev, min, quartiles, max per numeric column (NaN is missing)."""
-    m = numeric_moments(df, columns)
+    m = numeric_moments(df, columns, ("count", "mean", "stddev", "min", "max"))
     q = quartiles(df, columns)
     order = columns_frame(df, columns).select("column", "position")
     return (
@@ -309,7 +316,7 @@ def group_sizes(df: DataFrame, column: str) -> DataFrame:
 
 def variance_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column, n, variance`` (sample variance, NULL below two values) in one pass."""
-    return numeric_moments(df, columns).select("column", F.col("count").alias("n"), "variance")
+    return numeric_moments(df, columns, ("count", "variance")).select("column", F.col("count").alias("n"), "variance")
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -322,10 +329,10 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     types = field_types(df)
     numeric = [c for c in columns if is_numeric(types[c])]
     frame = columns_frame(df, columns)
-    stats = value_stats(value_counts(df, columns, typed=True)).select("column", "rows", "null_count", "distinct")
+    stats = value_stats(value_counts(df, columns, typed=True), extremes=False)
     out = frame.join(stats, "column", "left")
     if numeric:
-        m = numeric_moments(df, numeric).select("column", "min", "max", "mean", "stddev")
+        m = numeric_moments(df, numeric, ("min", "max", "mean", "stddev"))
         out = out.join(m, "column", "left")
     else:
         out = out.select("*", *[F.lit(None).cast("double").alias(n) for n in ("min", "max", "mean", "stddev")])
@@ -371,7 +378,9 @@ def table_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     texts = [c for c in columns if c not in numeric]
     parts: list[DataFrame] = []
     if numeric:
-        m = numeric_moments(df, numeric).join(quartiles(df, numeric), "column", "left")
+        m = numeric_moments(df, numeric, ("count", "mean", "stddev", "min", "max")).join(
+            quartiles(df, numeric), "column", "left"
+        )
         parts.append(
             m.select(
                 "column",

@@ -27,7 +27,9 @@ def _positions(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def filter_variance(df: DataFrame, features: Sequence[str], threshold: float = 0.01) -> DataFrame:
     """``feature, variance, kept``: population variance of non-missing values > threshold."""
-    m = numeric_moments(df, features).select(F.col("column").alias("feature"), F.col("var_pop").alias("variance"))
+    m = numeric_moments(df, features, ("var_pop",)).select(
+        F.col("column").alias("feature"), F.col("var_pop").alias("variance")
+    )
     return _positions(df, features).join(m, "feature", "left").select(
         "feature", "position", "variance", F.coalesce(F.col("variance") > threshold, F.lit(False)).alias("kept")
     )

@@ -100,7 +100,7 @@ def logistic_analysis(df: DataFrame, text: list[str], numeric: list[str], target
     data = prep.transform(frame.where(F.col("label").isNotNull())).select(key, "features", "label")
     train = data.where(is_train(F.col(key)))
     test = data.where(~is_train(F.col(key)))
-    lr = LogisticRegression(regParam=0.0, elasticNetParam=0.0, maxIter=200, tol=1e-10, fitIntercept=True)
+    lr = LogisticRegression(regParam=0.0, elasticNetParam=0.0, maxIter=100, tol=1e-8, fitIntercept=True)
     fitted = lr.fit(train)
     model = PipelineModel(stages=[*prep.stages, fitted])
     m = one_row(evaluate.classification_metrics(fitted.transform(test)))
