@@ -61,9 +61,23 @@ def input_schema(df: DataFrame, text_features: Sequence[str], numeric_features:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, schema: list[dict]) -> None:
-    """Save a fitted pipeline with its input schema (JSON records) beside it."""
+    """Save a fitted pipeline with its input schema beside it (``input_schema.json``, one JSON record per input).
+
+    The schema is a few hundred bytes, written through the Hadoop file system
+    API rather than as a Spark job.
+    """
     model.write().save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(e),) for e in schema], "entry string").coalesce(1).write.text(f"{path}/input_schema")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/input_schema.json")
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray("".join(json.dumps(e) + "\n" for e in schema).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def load_input_schema(spark: SparkSession, path: str) -> list[dict]:
+    return [json.loads(r["value"]) for r in spark.read.text(f"{path}/input_schema.json").collect()]
 
 
 def load_model(path: str) -> PipelineModel:

@@ -183,3 +183,18 @@ def test_run_analysis_dispatches_and_rejects_unknown(regression_frame):
     assert models.run_analysis(regression_frame, "clustering", ["a", "c"]).count() == 3
     with pytest.raises(ValueError):
         models.run_analysis(regression_frame, "forecast", ["a"], "y")
+
+
+def test_saved_model_round_trip(spark, regression_frame):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="tablesight-model-")
+    model, _ = modelling.linear_regression_analysis(regression_frame, ["a", "c"], "y", "id")
+    schema = models.input_schema(regression_frame, [], ["a", "c"], "y")
+    models.save_model(spark, model, path, schema)
+    assert models.load_input_schema(spark, path) == schema
+    again = models.load_model(path)
+    x = regression_frame.select(F.col("a"), F.col("c"))
+    p1 = [r["prediction"] for r in model.transform(x).collect()]
+    p2 = [r["prediction"] for r in again.transform(x).collect()]
+    assert p1 == p2
