@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesight.functions.types import as_double, canonical_text, field_types, is_numeric, nan_to_null
-from tablesight.operators import runlog
+from tablesight.functions.types import nan_to_null
+from tablesight.operators import profile, runlog
 from tablesight.plans.tables import read_table, table_path
 from tablesight.session import new_run_dir
 from tablesight.sources.readers import flatten_records, read_upload
@@ -91,59 +91,6 @@ STAFF_BATCH_SCHEMA = T.StructType(
 )
 
 
-def grouped_profile(df: DataFrame, group: str) -> DataFrame:
-    """Initial column profile of every group (upload) at once.
-
-    ``group, column, data_type, rows, null_count, distinct_count, min, max,
-    mean, stddev``. One unpivot feeds a (group, column, value) count, so a hot
-    upload is combined map-side; moments come from the numeric unpivot.
-    """
-    types = field_types(df)
-    cols = [c for c in df.columns if c != group]
-    pairs = [
-        F.struct(
-            F.lit(c).alias("column"),
-            canonical_text(c, types[c]).alias("value"),
-            (as_double(c, types[c]) if is_numeric(types[c]) else F.lit(None).cast("double")).alias("x"),
-        )
-        for c in cols
-    ]
-    long = df.select(F.col(group), F.inline(F.array(*pairs)))
-    per_value = long.groupBy(group, "column", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-    )
-    prof = per_value.groupBy(group, "column").agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-        F.count("value").cast("long").alias("distinct_count"),
-        F.min("lo").alias("min"),
-        F.max("hi").alias("max"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("_k"),
-        F.sum("sx").alias("_sx"),
-        F.sum("sxx").alias("_sxx"),
-    )
-    k = F.col("_k").cast("double")
-    mean = F.try_divide(F.col("_sx"), k)
-    var = F.try_divide(F.col("_sxx") - k * mean * mean, k - 1)
-    type_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c].simpleString()))])
-    return prof.select(
-        group,
-        "column",
-        type_map[F.col("column")].alias("data_type"),
-        "rows",
-        "null_count",
-        "distinct_count",
-        "min",
-        "max",
-        F.when(F.col("_sx").isNotNull(), mean).alias("mean"),
-        F.when(F.col("_sx").isNotNull() & (k > 1), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
-    )
-
-
 def ingest_staff_upload(spark: SparkSession, tables_dir: str, file_format: str = "parquet") -> DataFrame:
     """Load the staff uploads with their declared schema into the dataset store and the run log.
 
@@ -157,7 +104,7 @@ def ingest_staff_upload(spark: SparkSession, tables_dir: str, file_format: str =
     stored = store.read()
 
     log = runlog.log_dir(spark)
-    profiles = grouped_profile(stored, "dataset_id")
+    profiles = profile.grouped_profile(stored, "dataset_id")
     runlog.append(
         runlog.to_records(profiles, "profile", dataset_id=F.col("dataset_id"), key=F.col("column"), run_id=version),
         log,

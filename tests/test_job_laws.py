@@ -142,3 +142,23 @@ def test_batch_scoring_predicts_every_valid_request(spark, data_root):
     expect = {(r["request_id"], r["model_key"]) for r in parsed.collect()}
     assert got == expect and out.count() == len(expect)
     assert out.where("prediction IS NULL AND error IS NULL").count() == 0
+
+
+def test_ingest_logs_profiles_and_uploads(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    from pyspark.sql import functions as F
+
+    from tablesight.operators import runlog
+    from tablesight.plans import ingest
+
+    stored = ingest.ingest_staff_upload(spark, tables)
+    datasets = {r["dataset_id"] for r in stored.select("dataset_id").distinct().collect()}
+    log = runlog.read_log(spark, runlog.log_dir(spark))
+    version = log.where("kind = 'upload'").orderBy(F.desc("event_at")).first()["run_id"]
+    mine = log.where(F.col("run_id") == version)
+    uploads = mine.where("kind = 'upload'").collect()
+    assert {r["dataset_id"] for r in uploads} == datasets and len(uploads) == len(datasets)
+    profiles = mine.where("kind = 'profile'")
+    assert profiles.count() == len(datasets) * (len(stored.columns) - 1)
+    doc = json.loads(profiles.where("key = 'salary'").first()["payload"])
+    assert set(doc) >= {"dataset_id", "column", "rows", "null_count", "distinct_count", "mean", "stddev"}
