@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablesight.functions.constants import one_row
 from tablesight.functions.hashing import split_label
+from tablesight.functions.joins import broadcast_if_small
 from tablesight.functions.ranking import global_row_number
 from tablesight.functions.types import as_double, field_types, is_numeric, require_columns
 from tablesight.operators.profile import long_numeric
@@ -107,7 +108,9 @@ def encode_index(df: DataFrame, column: str, keep: Sequence[str] = (), output: s
     output = output or f"{column}_index"
     idx = category_index(df, column)
     k = float(idx.count())
-    joined = df.join(idx, df[column] == idx["value"], "left")
+    # Categories are usually few: broadcast them (after a size check) so a very
+    # frequent category does not skew a shuffle join.
+    joined = df.join(broadcast_if_small(idx), df[column] == idx["value"], "left")
     return joined.select(*keep, F.coalesce(F.col("index"), F.lit(k)).alias(output))
 
 
