@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tablesight.functions.types import nan_to_null
 from tablesight.operators import profile, runlog
 from tablesight.plans.tables import read_table, table_path
-from tablesight.session import new_run_dir
+from tablesight.session import new_run_dir, work_root
 from tablesight.sources.readers import flatten_records, read_upload
 from tablesight.sources.store import DatasetStore, publish, read_published
 
@@ -91,6 +91,11 @@ STAFF_BATCH_SCHEMA = T.StructType(
 )
 
 
+def staff_store(spark: SparkSession) -> DatasetStore:
+    """The staff dataset store: one place, so a re-run commits a new version that replaces the last."""
+    return DatasetStore(spark, f"{work_root(spark)}/store/staff")
+
+
 def ingest_staff_upload(spark: SparkSession, tables_dir: str, file_format: str = "parquet") -> DataFrame:
     """Load the staff uploads with their declared schema into the dataset store and the run log.
 
@@ -99,9 +104,9 @@ def ingest_staff_upload(spark: SparkSession, tables_dir: str, file_format: str =
     record in the run log. Returns the stored rows as read back.
     """
     rows = nan_to_null(read_upload(spark, table_path(tables_dir, "staff"), file_format, STAFF_SCHEMA))
-    store = DatasetStore(spark, new_run_dir(spark, "store/staff"))
+    store = staff_store(spark)
     version = store.write(rows, "dataset_id")
-    stored = store.read()
+    stored = store.snapshot(version).read()
 
     log = runlog.log_dir(spark)
     profiles = profile.grouped_profile(stored, "dataset_id")

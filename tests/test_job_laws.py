@@ -162,3 +162,13 @@ def test_ingest_logs_profiles_and_uploads(spark, data_root):
     assert profiles.count() == len(datasets) * (len(stored.columns) - 1)
     doc = json.loads(profiles.where("key = 'salary'").first()["payload"])
     assert set(doc) >= {"dataset_id", "column", "rows", "null_count", "distinct_count", "mean", "stddev"}
+
+
+def test_ingest_rerun_replaces_instead_of_doubling(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    from tablesight.plans import ingest
+
+    first = ingest.ingest_staff_upload(spark, tables).count()
+    second = ingest.ingest_staff_upload(spark, tables).count()
+    stored = ingest.staff_store(spark).read()
+    assert first == second == stored.count() == read_table(spark, tables, "staff").count()
