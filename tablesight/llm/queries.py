@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.llm.mixing import mix
+from tablesight.llm.near_duplicates import near_duplicates
 from tablesight.llm.packing import pack
+from tablesight.llm.token_files import read_token_files, write_token_files
 from tablesight.plans.tables import read_table
+from tablesight.session import new_run_dir
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -28,3 +31,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048, with a checksum of each piece's ids."""
     pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer_path())
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their two-word shingles, and which of each group stays."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to compressed token files and read back, with a checksum of each document's ids."""
+    path = new_run_dir(spark, "token_files")
+    write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_path(), path)
+    return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
