@@ -1,16 +1,16 @@
 """Near-duplicate documents by an inverted join over MinHash signature coordinates.
 
 Texts with the same set of shingles count as one. Every distinct set gets a
-signature of 64 minimum hashes and is posted under its (coordinate, value)
-pairs. A pair of texts that agrees in at least ``MATCHES`` coordinates must meet
-under one of the first ``64 - MATCHES + 1`` pairs of both, in order of how few
-texts hold them (the prefix); pairs held by one text are skipped. So values from
+signature of minimum hashes and is posted under its (coordinate, value) pairs.
+A pair of texts that agrees in at least ``MATCHES`` coordinates must meet under
+one of the first ``COORDINATES - MATCHES + 1`` pairs of both, in order of how
+few texts hold them (the prefix); pairs held by one text are skipped. So values from
 a passage that thousands of texts share are rarely posted at all.
 
 Groups of copies are joined without listing all their pairs: first each text is
-compared with the smallest text it meets, then with its nearest text in another
-component, and only what is still apart is compared pair by pair, in blocks of
-bounded size. Every link is confirmed on the full shingle sets.
+compared with the smallest and the largest text it meets most often, and only
+texts that are still in different components are compared with all others they
+meet, in blocks of bounded size. Links are decided on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ from tablesight.llm.components import connected_components
 from tablesight.llm.storage import small_side, stored
 from tablesight.llm.words import shingles_of, steps, words_of
 
-COORDINATES = 64
-# A pair with a similarity of 0.8 agrees in fewer coordinates about once in 200,000 cases.
-MATCHES = 36
+COORDINATES = 40
+# A pair with a similarity of 0.8 agrees in fewer coordinates about once in 5,000 cases, a closer one hardly ever.
+MATCHES = 22
 PREFIX = COORDINATES - MATCHES + 1
 # Texts of a posting list compared with each other by one task.
-BLOCK = 1024
+BLOCK = 512
 
 
 def _factors() -> tuple[np.ndarray, np.ndarray]:
@@ -116,63 +116,46 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b")
 
 
-def _apart(lists: DataFrame, labels: DataFrame, texts: DataFrame, every_pair: bool) -> DataFrame:
-    """Pairs (a, b) that meet in a posting list, lie in different components and agree in enough coordinates.
+def _links_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between texts that meet in a posting list and lie in different components.
 
-    Lists are cut into blocks and every two blocks are compared by one task. With
-    ``every_pair`` false, only the pair with the most agreement is returned per text.
+    Lists are cut into blocks and every two blocks are compared by one task; a
+    text gets one link for each other component it has links to.
     """
-    member = (
-        lists.join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .select("value", "node", "component")
-    )
+    member = lists.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_lists = (
         member.groupBy("value")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
         .where("low <> high")
         .select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (
         member.join(open_lists, "value")
-        .join(texts.select("node", "signature"), "node")
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("i", F.least("own", "other"))
-        .withColumn("j", F.greatest("own", "other"))
-        .select("value", "i", "j", "own", "node", "component", "signature")
+        .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
+        .join(sets, "node")
     )
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        i, j = int(rows["i"].iloc[0]), int(rows["j"].iloc[0])
         nodes, components = rows["node"].to_numpy(), rows["component"].to_numpy()
-        signs = np.stack(rows["signature"].to_numpy()).astype(np.int32)
-        # Most texts of a group of copies are in one component already; only the others need all comparisons.
+        sizes = rows["shingles"].map(len).to_numpy()
+        codes = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
+        ends = np.cumsum(sizes)
+        held = np.zeros(len(codes) + 1, np.int32)
+        # Most texts of a group of copies are in one component already; only the others are compared with all.
         names, counts = np.unique(components, return_counts=True)
-        few = components != names[counts.argmax()]
-        own = rows["own"].to_numpy()
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for at in np.array_split(np.flatnonzero(few), max(1, few.sum() // 256)):
-            same = np.zeros((len(at), len(nodes)), np.int16)
-            for k in range(COORDINATES):
-                same += signs[at, k][:, None] == signs[:, k]
-            same[components[at][:, None] == components] = 0
-            if i != j:
-                same[own[at][:, None] == own] = 0
-            if every_pair:
-                x, y = np.nonzero(same >= MATCHES)
-            else:
-                x, y = np.arange(len(at)), same.argmax(1) if len(at) else np.zeros(0, int)
-                x, y = x[same[x, y] >= MATCHES], y[same[x, y] >= MATCHES]
-            found.append((nodes[at[x]], nodes[y], same[x, y]))
-        a, b, n = (np.concatenate(x) for x in zip(*found))
-        return pd.DataFrame({"a": a, "b": b, "same": n.astype("int32")})
-
-    pairs = dealt.groupBy("value", "i", "j").applyInPandas(compared, "a long, b long, same int")
-    if every_pair:
-        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return pairs.groupBy("a").agg(F.max_by("b", F.struct("same", "b")).alias("b"))
+        links = []
+        for i in np.flatnonzero(components != names[counts.argmax()]):
+            own = codes[ends[i] - sizes[i] : ends[i]]
+            held[own] = 1
+            both = np.add.reduceat(held[codes], ends - sizes)
+            held[own] = 0
+            near = np.flatnonzero((100 * both >= percent * (sizes[i] + sizes - both)) & (components != components[i]))
+            links += [(nodes[i], nodes[near[k]]) for k in np.unique(components[near], return_index=True)[1]]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return dealt.groupBy("value", "i", "j").applyInPandas(compared, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -200,16 +183,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = shingle_sets(bodies.join(small_side(stored(wanted.distinct(), "involved"), 2_000_000), "node"), words)
     sets = stored(sets.where(F.size("shingles") > 0).dropDuplicates(["node"]), "sets")
 
-    # Each text against the smallest text of the lists it is in, the one met most often.
-    smallest = lists.groupBy("value").agg(F.min("node").alias("b"))
-    met = lists.join(smallest, "value").where("node <> b").groupBy("node", "b").agg(F.count("*").alias("n"))
-    links = stored(_confirmed(met.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b")), sets, percent), "confirmed")
-    labels = connected_components(links)
-    for every_pair in (False, True):
-        more = stored(_confirmed(_apart(lists, labels, texts, every_pair), sets, percent), "confirmed")
-        if more.limit(1).count():
-            links = links.union(more)
-            labels = connected_components(links)
+    # Each text against the smallest, then the largest text of the lists it is in: the one it meets most often.
+    links = labels = None
+    for end in (F.min, F.max):
+        centre = lists.groupBy("value").agg(end("node").alias("b"))
+        met = lists.join(centre, "value").where("node <> b").groupBy("node", "b").agg(F.count("*").alias("n"))
+        pairs = met.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+        if labels is not None:
+            other = labels.select(F.col("node").alias("b"), F.col("component").alias("there"))
+            pairs = pairs.join(labels.withColumnRenamed("node", "a"), "a", "left").join(other, "b", "left")
+            pairs = pairs.where("not coalesce(component = there, false)").select("a", "b")
+        more = stored(_confirmed(pairs, sets, percent), "confirmed")
+        links = more if links is None else links.union(more)
+        labels = connected_components(links)
+    more = stored(_links_apart(lists, labels, sets, percent), "confirmed")
+    if more.limit(1).count():
+        labels = connected_components(links.union(more))
 
     grouped = texts.where("rows > 1").select(*key, "node").union(texts.where("rows = 1").join(labels, "node", "left_semi").select(*key, "node"))
     grouped = grouped.join(labels, "node", "left").select(*key, F.coalesce("component", "node").alias("component"))

@@ -33,7 +33,7 @@ ASIDE = frozenset(
 # Words in class, id or role that mark such parts in other elements.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|adv|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal|newsletter|subscribe"
-    r"|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|side-bar|widget|related|share|sharing|social|header|footer|comment|comments|disqus|reply|replies)(?:$|[\s_-])",
+    r"|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|side-bar|widget|related|share|sharing|social|header|footer|comment\w*|disqus|reply|replies)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 # Start tags that end an open paragraph or item of the same kind.
@@ -116,7 +116,7 @@ def _measure(elements: list[Element]) -> None:
         base = math.log(node.chars / max(node.chars - node.link_chars, 1) * node.link_chars + linked * node.chars + math.e)
         ratio = node.chars / links * tags / link_tags
         node.density = node.chars / tags * (math.log(max(ratio, 1.0)) / math.log(base) if base > 1 + 1e-9 else math.log(max(ratio, 1.0)) + 1)
-        node.total = sum(p.density for p in node.parts if isinstance(p, Element))
+        node.total = sum(p.density for p in node.parts if isinstance(p, Element) and p.tag in BLOCK)
 
 
 def _blocks(node: Element, blocks: list[list[str]]) -> None:
@@ -144,25 +144,14 @@ def main_text(html: str | None) -> str:
     tree.close()
     _measure(tree.elements)
     best = max(tree.elements, key=lambda e: e.total)
-    if not best.total:
-        best = tree.root
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
-    # Keep the article and, along its path, siblings at least as dense as the path's thinnest element.
+    for child, parent in zip(path, path[1:]):
+        parent.parts = [p for p in parent.parts if p is child or isinstance(p, Element) and p.density >= threshold]
     blocks: list[list[str]] = [[]]
-    kept = best
-    for parent in path[1:]:
-        dense = [p for p in parent.parts if p is kept or isinstance(p, Element) and not p.aside and p.density >= threshold > 0]
-        if len(dense) > 1:
-            whole = Element("div", None, False)
-            whole.parts = dense
-            kept = whole
-        parent.parts = [kept if p is dense[0] else p for p in parent.parts if p not in dense[1:]] if len(dense) > 1 else parent.parts
-        if len(dense) <= 1:
-            continue
-    _blocks(kept, blocks)
+    _blocks(tree.root, blocks)
     lines = (" ".join("".join(b).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
 

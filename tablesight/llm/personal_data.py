@@ -80,21 +80,22 @@ NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
 def base_spans(text: Column) -> Column:
     """Entities found by pattern, by start and then kind: an array of (start, rank, end, kind, value)."""
-    found = []
-    for rank, kind in enumerate(KINDS):
-        pattern = PATTERNS[kind]
-        possible = text.rlike(pattern)
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+
+    def of_kind(rank: int, kind: str) -> Column:
+        possible = text.rlike(PATTERNS[kind])
         if NEEDS[kind]:
             possible = text.contains(NEEDS[kind]) & possible
-        kept = F.filter(matches(text, pattern), lambda s, kind=kind: CHECKS[kind](s["value"]))
-        spans = F.transform(
+        kept = F.filter(matches(text, PATTERNS[kind]), lambda s: CHECKS[kind](s["value"]))
+        marks = F.transform(
             kept,
-            lambda s, rank=rank, kind=kind: F.struct(
+            lambda s: F.struct(
                 s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value")
             ),
         )
-        found.append(F.when(possible, spans).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")))
-    return F.array_sort(F.concat(*found))
+        return F.when(possible, marks).otherwise(none)
+
+    return F.array_sort(F.concat(*(of_kind(rank, kind) for rank, kind in enumerate(KINDS))))
 
 
 def _words_beside(found: DataFrame) -> DataFrame:
