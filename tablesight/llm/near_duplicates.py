@@ -120,8 +120,12 @@ def _links_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     """Links (a, b) between texts that meet in a posting list and lie in different components.
 
     Lists are cut into blocks and every two blocks are compared by one task; a
-    text gets one link for each other component it has links to.
+    text gets one link for each other component it has links to. Two similar
+    texts meet in about ten lists, so every second list is enough, and 31 bits
+    of each shingle tell which links to confirm.
     """
+    lists = lists.where(F.pmod(F.xxhash64("value"), F.lit(2)) == 0)
+    short = sets.select("node", F.transform("shingles", lambda x: x.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("shingles"))
     member = lists.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_lists = (
         member.groupBy("value")
@@ -134,7 +138,7 @@ def _links_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent:
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
-        .join(sets, "node")
+        .join(short, "node")
     )
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
@@ -196,7 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         more = stored(_confirmed(pairs, sets, percent), "confirmed")
         links = more if links is None else links.union(more)
         labels = connected_components(links)
-    more = stored(_links_apart(lists, labels, sets, percent), "confirmed")
+    more = stored(_confirmed(_links_apart(lists, labels, sets, percent), sets, percent), "confirmed")
     if more.limit(1).count():
         labels = connected_components(links.union(more))
 

@@ -127,18 +127,22 @@ def disclosing_terms(docs: DataFrame, beside: DataFrame) -> DataFrame:
         .agg(F.countDistinct("_id", "_text_key").alias("both"), F.countDistinct("context").alias("contexts"))
         .where(F.col("contexts") >= LEAST_CONTEXTS)
     )
-    together = stored(together, "together")
-    terms = small_side(together.select("term").distinct(), 500_000)
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term")
-    each = docs.select(words).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
     entities = beside.groupBy("entity").agg(F.countDistinct("_id", "_text_key").alias("with_entity"))
+    near_any = beside.groupBy("term").agg(F.countDistinct("_id", "_text_key").alias("near_any"))
     total = float(docs.count())
     information = F.log2(F.lit(total) / F.col("with_entity"))
-    shared = F.log2(F.col("both") * F.lit(total) / (F.col("with_entity") * F.greatest("with_term", "both")))
-    share = F.try_divide(shared, information)
-    return (
-        together.join(each, "term").join(entities, "entity").where(share >= GENERALISE)
-        .select("entity", "term", F.when(share >= REMOVE, "remove").otherwise("generalise").alias("action"))
+
+    def share(with_term: str) -> Column:
+        shared = F.log2(F.col("both") * F.lit(total) / (F.col("with_entity") * F.greatest(with_term, "both")))
+        return F.try_divide(shared, information)
+
+    # A term is in at least as many documents as hold it beside an entity: most common words drop out before counting.
+    together = stored(together.join(entities, "entity").join(near_any, "term").where(share("near_any") >= GENERALISE), "together")
+    terms = small_side(together.select("term").distinct(), 500_000)
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term")
+    each = docs.select(words).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    return together.join(each, "term").where(share("with_term") >= GENERALISE).select(
+        "entity", "term", F.when(share("with_term") >= REMOVE, "remove").otherwise("generalise").alias("action")
     )
 
 

@@ -71,15 +71,15 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(part)
 
 
-def fit(labelled: DataFrame, most: int = LABELLED) -> dict[str, np.ndarray]:
-    """Fit on at most ``most`` rows of ``labelled`` (doc_id, text, label 0 or 1), chosen by a hash of doc_id.
+def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> dict[str, np.ndarray]:
+    """Fit on the texts of at most ``most`` documents in ``labels`` (doc_id, label 0 or 1), chosen by a hash of doc_id.
 
     Returns the rarity of terms, the projection, and the labelled vectors with
     their labels: about 1 MB, whatever the input. Without labelled rows every
     score will be 0.5.
     """
-    chosen = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int"), F.xxhash64(F.lit(5), "doc_id").alias("_order"))
-    chosen = chosen.orderBy("_order", "label").limit(most).select("text", "label")
+    chosen = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int")).orderBy(F.xxhash64(F.lit(5), "doc_id"), "label").limit(most)
+    chosen = docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
     rows = chosen.mapInArrow(_counted, "terms binary, label int").collect()
     if not rows:
         return {"rarity": np.ones(COLUMNS), "directions": np.zeros((COLUMNS, 1)), "vectors": np.zeros((0, 1)), "labels": np.zeros(0)}

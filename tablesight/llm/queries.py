@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesight.llm.embeddings import near_duplicate_vectors, nearest
+from tablesight.llm.language_model import score_texts
 from tablesight.llm.mixing import mix
 from tablesight.llm.near_duplicates import near_duplicates
 from tablesight.llm.packing import pack
@@ -53,16 +55,16 @@ def held_out(parts: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(False))
 
 
-def quality_labels(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """Texts of ``docs`` with their quality label, without the held-out fifth."""
-    labels = read_table(spark, tables_dir, "labels").where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return docs.select("doc_id", "text").where(~held_out(5)).join(labels, "doc_id")
+def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, label): quality labels without the held-out fifth of the documents."""
+    labels = read_table(spark, tables_dir, "labels").where("quality is not null")
+    return labels.where(~held_out(5)).groupBy("doc_id").agg(F.max("quality").alias("label"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learnt from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = score(docs, fit(quality_labels(spark, tables_dir, docs)))
+    scored = score(docs, fit(docs, quality_labels(spark, tables_dir)))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -84,3 +86,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *map(count, KINDS), F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine similarity of 0.95 or more, and which of each group stays."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model learnt from nine tenths of them."""
+    return score_texts(read_table(spark, tables_dir, "documents").withColumn("held_out", held_out(10)))
