@@ -22,16 +22,25 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from tablesight.functions.constants import one_row
 from tablesight.functions.hashing import hash_bucket, is_train
 from tablesight.functions.types import as_double, field_types, is_numeric, is_text, require_columns
 from tablesight.operators.evaluate import silhouette
+from tablesight.session import new_run_dir
 
 CLASSIFIERS = ("random_forest", "gbt", "logistic", "decision_tree", "neural_network")
 
@@ -198,7 +207,8 @@ def feature_importances(model, names: Sequence[str]) -> list[tuple[str, float |
 
 GRID_SCHEMA = (
     "algorithm string, grid_point int, params string, metric string, cv_metric double, best boolean, "
-    "test_metric double, test_rows bigint, importances map<string,double>"
+    "test_metric double, test_rows bigint, importances map<string,double>, test_r2 double, "
+    "coefficients map<string,double>, model_path string"
 )
 
 
@@ -206,6 +216,52 @@ def _params_json(pm) -> str:
     return json.dumps({p.name: v for p, v in sorted(pm.items(), key=lambda kv: kv[0].name)}, sort_keys=True)
 
 
+def staged_metrics(model, rows: DataFrame, iterations: Sequence[int]) -> list[float]:
+    """Metric of a boosted model on ``rows`` after each number of ``iterations``: RMSE, or accuracy for a classifier."""
+    if isinstance(model, GBTRegressionModel):
+        errors = model.evaluateEachIteration(rows, "squared")
+        return [errors[n - 1] ** 0.5 for n in iterations]
+    for i, tree in enumerate(model.trees):
+        rows = tree.setPredictionCol(f"_tree{i}").transform(rows)
+
+    def right(n: int):
+        votes = sum(F.col(f"_tree{i}") * w for i, w in enumerate(model.treeWeights[:n]))
+        return F.avg(((votes > 0).cast("double") == F.col("label")).cast("double"))
+
+    return list(rows.agg(*[right(n).alias(str(n)) for n in iterations]).first())
+
+
+def grid_metrics(est, grid, evaluator, train: DataFrame, folds: int, parallelism: int) -> list[float]:
+    """Average metric of every grid point over the folds in column ``_fold``.
+
+    Fits run at the same time, each with its own copy of Spark's thread
+    properties. A boosted model's first trees do not depend on how many follow,
+    so points that differ only in iterations share one fit per fold.
+    """
+    boosted = isinstance(est, (GBTClassifier, GBTRegressor))
+    groups: dict[str, list[int]] = {}
+    for i, point in enumerate(grid):
+        rest = {p.name: v for p, v in point.items() if not (boosted and p.name == "maxIter")}
+        groups.setdefault(json.dumps([rest, None if boosted else i], sort_keys=True), []).append(i)
+
+    def evaluated(fold: int, points: list[int]) -> list[tuple[int, float]]:
+        fit_on, held = train.where(F.col("_fold") != fold), train.where(F.col("_fold") == fold)
+        if not boosted:
+            return [(i, evaluator.evaluate(est.fit(fit_on, grid[i]).transform(held))) for i in points]
+        iterations = [grid[i].get(est.maxIter, est.getMaxIter()) for i in points]
+        model = est.fit(fit_on, {**grid[points[0]], est.maxIter: max(iterations)})
+        return list(zip(points, staged_metrics(model, held, iterations)))
+
+    totals = [0.0] * len(grid)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        session = train.sparkSession
+        waiting = [pool.submit(inheritable_thread_target(session)(evaluated), fold, points) for fold in range(folds) for points in groups.values()]
+        for done in waiting:
+            for i, value in done.result():
+                totals[i] += value / folds
+    return totals
+
+
 def cross_validated(
     df: DataFrame,
     features: Sequence[str],
@@ -220,10 +276,10 @@ def cross_validated(
     """Grid search with k-fold cross-validation on the hash-selected 80 % training part.
 
     Folds are hash buckets of ``key``. The best point (accuracy max or RMSE
-    min) is refit on the whole training part by the cross-validator and
-    evaluated on the held-out 20 %. One row per grid point: parameters, average
-    CV metric, best flag; the best row also carries the test metric and the
-    importances by feature name.
+    min) is refit on the whole training part, evaluated on the held-out 20 %
+    and saved. One row per grid point: parameters, average CV metric, best flag;
+    the best row also carries the test metric (and R² for regression), the
+    importances or linear coefficients by feature name, and the model's path.
     """
     text, numeric = split_features(df, features)
     frame, label_stages = labelled_frame(df, text, numeric, target, keep=[key], task=task)
@@ -243,35 +299,22 @@ def cross_validated(
             evaluator = RegressionEvaluator(metricName="rmse")
             metric, larger = "rmse", False
         grid = grid or default_grid
-        cv = CrossValidator(
-            estimator=est,
-            estimatorParamMaps=grid,
-            evaluator=evaluator,
-            numFolds=folds,
-            foldCol="_fold",
-            parallelism=parallelism,
-            seed=42,
-        )
-        model = cv.fit(train)
-        scored = model.bestModel.transform(test)
+        averages = grid_metrics(est, grid, evaluator, train, folds, parallelism)
+        best_i = max(range(len(grid)), key=lambda i: averages[i] if larger else -averages[i])
+        best = est.fit(train, grid[best_i])
+        scored = best.transform(test)
         test_metric = evaluator.evaluate(scored)
+        test_r2 = None if larger else float(RegressionEvaluator(metricName="r2").evaluate(scored))
         test_rows = test.count()
-        best_i = max(range(len(grid)), key=lambda i: model.avgMetrics[i] if larger else -model.avgMetrics[i])
-        importances = dict(
-            (n, v) for n, v in feature_importances(model.bestModel, assembled_names(text, numeric)) if v is not None
-        ) or None
+        names = assembled_names(text, numeric)
+        importances = dict((n, v) for n, v in feature_importances(best, names) if v is not None) or None
+        linear = isinstance(best, LinearRegressionModel)
+        coefficients = {**dict(zip(names, map(float, best.coefficients))), "intercept": float(best.intercept)} if linear else None
+        path = f"{new_run_dir(df.sparkSession, 'models')}/{algorithm}"
+        save_model(df.sparkSession, PipelineModel(stages=[*prep.stages, best]), path, input_schema(df, text, numeric, target))
+        refit = (float(test_metric), int(test_rows), importances, test_r2, coefficients, path)
         rows = [
-            (
-                algorithm,
-                i,
-                _params_json(pm),
-                metric,
-                float(model.avgMetrics[i]),
-                i == best_i,
-                float(test_metric) if i == best_i else None,
-                int(test_rows) if i == best_i else None,
-                importances if i == best_i else None,
-            )
+            (algorithm, i, _params_json(pm), metric, float(averages[i]), i == best_i, *(refit if i == best_i else [None] * len(refit)))
             for i, pm in enumerate(grid)
         ]
     finally:

@@ -34,19 +34,20 @@ def _check(position: Column, entry: Column, features: Column) -> Column:
     is_str = kind == "STRING"
     is_bool = kind == "BOOLEAN"
     text = F.try_variant_get(v, "$", "string")
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     num = F.try_variant_get(v, "$", "double")
     t = F.lower(entry["original_type"])
     missing = v.isNull() | F.is_variant_null(v)
 
-    int_ok = is_num | (is_str & trimmed.rlike(_INT_TEXT))
+    # A number too large for its type is a bad value, not an error.
     long_value = (
         F.when(is_int, F.try_variant_get(v, "$", "bigint"))
-        .when(is_num, num.cast("bigint"))
-        .when(is_str & trimmed.rlike(_INT_TEXT), trimmed.cast("bigint"))
+        .when(is_num, num.try_cast("bigint"))
+        .when(is_str & trimmed.rlike(_INT_TEXT), trimmed.try_cast("bigint"))
     )
+    int_ok = long_value.isNotNull()
     float_ok = is_num | (is_str & trimmed.rlike(_FLOAT_TEXT))
-    double_value = F.when(is_num, num).when(is_str & trimmed.rlike(_FLOAT_TEXT), trimmed.cast("double"))
+    double_value = F.when(is_num, num).when(is_str & trimmed.rlike(_FLOAT_TEXT), trimmed.try_cast("double"))
     low = F.lower(trimmed)
     bool_ok = is_bool | (is_num & num.isin(0.0, 1.0)) | (is_str & low.isin("true", "false"))
     bool_value = (

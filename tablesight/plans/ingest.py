@@ -92,21 +92,21 @@ STAFF_BATCH_SCHEMA = T.StructType(
 
 
 def staff_store(spark: SparkSession) -> DatasetStore:
-    """The staff dataset store: one place, so a re-run commits a new version that replaces the last."""
+    """The staff dataset store: one place, so a re-run replaces the uploads it loads and keeps the others."""
     return DatasetStore(spark, f"{work_root(spark)}/store/staff")
 
 
 def ingest_staff_upload(spark: SparkSession, tables_dir: str, file_format: str = "parquet") -> DataFrame:
     """Load the staff uploads with their declared schema into the dataset store and the run log.
 
-    NaN salaries are stored as NULL. Each upload gets one table (a partition of a
-    new committed store version), an initial column profile and one upload
+    NaN salaries are stored as NULL. Each upload gets one table (its partition of
+    the store), an initial column profile and one upload
     record in the run log. Returns the stored rows as read back.
     """
     rows = nan_to_null(read_upload(spark, table_path(tables_dir, "staff"), file_format, STAFF_SCHEMA))
     store = staff_store(spark)
     version = store.write(rows, "dataset_id")
-    stored = store.snapshot(version).read()
+    stored = store.read(version=version)
 
     log = runlog.log_dir(spark)
     profiles = profile.grouped_profile(stored, "dataset_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -116,11 +117,11 @@ def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits:
     stores = {}
     for k in sorted({kinds[e["dataset_id"]] for e in catalog}):
         store = DatasetStore(spark, f"{run}/store/{k}")
-        store.write(read_table(spark, tables_dir, k), "dataset_id")
-        stores[k] = store.snapshot()
+        rows = read_table(spark, tables_dir, k).where(F.col("dataset_id").isin(wanted))
+        stores[k] = partial(store.read, version=store.write(rows, "dataset_id"))
 
     def one(entry) -> DataFrame:
-        table = stores[kinds[entry["dataset_id"]]].read(entry["dataset_id"])
+        table = stores[kinds[entry["dataset_id"]]](entry["dataset_id"])
         mine = typed.where(F.col("model_key") == entry["model_key"])
         try:
             model, inputs = fit_catalog_model(table, entry)

@@ -7,37 +7,20 @@ from pyspark.sql import functions as F
 from tablesight.functions.hashing import split_label
 from tablesight.operators import prepare
 
-SCHEMA = "id int, name string, age int, salary float, department string"
+def test_impute_mean_of_whole_and_broken_numbers(spark):
+    df = spark.createDataFrame([("p", 4, 0.5), ("q", None, 1.5), ("r", 8, None), ("s", None, 4.0)], "sku string, stock long, weight double")
+    out = {r["sku"]: (r["stock"], r["weight"]) for r in prepare.impute(df, ["stock", "weight"], "mean", keep=["sku"]).collect()}
+    assert out == {"p": (4.0, 0.5), "q": (6.0, 1.5), "r": (8.0, 2.0), "s": (6.0, 4.0)}
 
 
-@pytest.fixture(scope="module")
-def staff5(spark):
-    # Five made-up employees with one null per column.
-    rows = [
-        (1, "Ann", 25, 50000.0, "Sales"),
-        (2, "Bo", None, 60000.0, "Sales"),
-        (3, "Cy", 35, None, "IT"),
-        (4, None, 40, 70000.0, None),
-        (5, "Di", 45, 80000.0, "IT"),
-    ]
-    return spark.createDataFrame(rows, SCHEMA)
+def test_impute_median_uses_a_column_value(spark):
+    df = spark.createDataFrame([(i, x) for i, x in enumerate([1.0, 100.0, 2.0, None, 3.0, 50.0])], "n int, x double")
+    assert prepare.impute(df, ["x"], "median", keep=["n"]).where("n = 3").first()["x"] == 3.0
 
 
-def test_impute_mean_fills_int_and_float_columns(staff5):
-    out = {r["id"]: r for r in prepare.impute(staff5, ["age", "salary"], "mean", keep=["id"]).collect()}
-    assert out[2]["age"] == pytest.approx(36.25)
-    assert out[3]["salary"] == pytest.approx(65000.0)
-    assert out[1]["age"] == 25.0
-
-
-def test_impute_median_uses_a_column_value(staff5):
-    out = {r["id"]: r for r in prepare.impute(staff5, ["age"], "median", keep=["id"]).collect()}
-    assert out[2]["age"] in (35.0, 40.0)
-
-
-def test_impute_rejects_unknown_strategy(staff5):
+def test_impute_rejects_unknown_strategy(spark):
     with pytest.raises(ValueError):
-        prepare.impute(staff5, ["age"], "mode")
+        prepare.impute(spark.range(3), ["id"], "mode")
 
 
 def test_all_null_column_stays_null(spark):
@@ -45,16 +28,19 @@ def test_all_null_column_stays_null(spark):
     assert [r["x"] for r in prepare.impute(df, ["x"], "mean", keep=["id"]).collect()] == [None, None]
 
 
-def test_scale_without_centring_drops_incomplete_rows(staff5):
-    rows = prepare.scale_std(staff5, ["age", "salary"], keep=["id"]).collect()
-    assert sorted(r["id"] for r in rows) == [1, 4, 5]
-    sd = np.std([25, 40, 45], ddof=1)
-    assert {r["id"]: r["features"][0] for r in rows}[1] == pytest.approx(25 / sd)
+def test_scale_without_centring_drops_incomplete_rows(spark):
+    df = spark.createDataFrame([("a", 3.0, 1.0), ("b", 5.0, None), ("c", 9.0, 2.0)], "k string, x double, y double")
+    rows = {r["k"]: list(r["features"]) for r in prepare.scale_std(df, ["x", "y"], keep=["k"]).collect()}
+    assert set(rows) == {"a", "c"}
+    assert rows["a"] == pytest.approx([3 / np.std([3, 9], ddof=1), 1 / np.std([1, 2], ddof=1)])
 
 
-def test_encode_index_frequency_then_text_and_null_last(staff5):
-    out = {r["id"]: r["department_index"] for r in prepare.encode_index(staff5, "department", keep=["id"]).collect()}
-    assert out == {1: 1.0, 2: 1.0, 3: 0.0, 5: 0.0, 4: 2.0}
+def test_encode_index_frequency_then_text_and_null_last(spark):
+    colours = ["teal", "red", "blue", "red", None, "blue", "grey", "blue"]
+    df = spark.createDataFrame(list(enumerate(colours)), "n int, colour string")
+    out = {r["n"]: r["colour_index"] for r in prepare.encode_index(df, "colour", keep=["n"]).collect()}
+    order = {"blue": 0.0, "red": 1.0, "grey": 2.0, "teal": 3.0, None: 4.0}
+    assert out == {n: order[c] for n, c in enumerate(colours)}
 
 
 def test_zscore_outliers(spark):
@@ -98,7 +84,8 @@ def test_pca_matches_numpy(spark):
     assert np.allclose(out[0]["loadings"], top, atol=1e-6)
 
 
-def test_select_columns_names_missing(staff5):
-    with pytest.raises(ValueError, match="Age"):
-        prepare.select_columns(staff5, ["Age"])
-    assert prepare.select_columns(staff5, []).columns == staff5.columns
+def test_select_columns_names_missing(spark):
+    df = spark.range(2).withColumn("price", F.lit(1))
+    with pytest.raises(ValueError, match="Price"):
+        prepare.select_columns(df, ["Price"])
+    assert prepare.select_columns(df, []).columns == ["id", "price"]

@@ -8,51 +8,41 @@ import pytest
 from tablesight.operators import distribution, profile
 from tablesight.operators.quantiles import exact_quantiles
 
-SCHEMA = "id int, name string, age int, salary float, department string"
-
-
-@pytest.fixture(scope="module")
-def staff5(spark):
-    # Five made-up employees with one null per column, and a 2-2 tie in department.
-    rows = [
-        (1, "Ann", 25, 50000.0, "Sales"),
-        (2, "Bo", None, 60000.0, "Sales"),
-        (3, "Cy", 35, None, "IT"),
-        (4, None, 40, 70000.0, None),
-        (5, "Di", 45, 80000.0, "IT"),
-    ]
-    return spark.createDataFrame(rows, SCHEMA)
+def gauges(spark):
+    """Readings of river gauges: two sites tie for the most readings."""
+    rows = [("north", 3, 1.5), ("south", 7, 2.5), ("north", 7, None), ("south", None, 2.5), ("west", 11, 4.0), (None, 4, 9.5)]
+    return spark.createDataFrame(rows, "site string, level int, flow float")
 
 
 def by_column(df):
     return {r["column"]: r for r in df.collect()}
 
 
-def test_profile_counts_and_moments(staff5):
-    p = by_column(profile.profile_columns(staff5))
-    assert p["age"]["null_count"] == 1 and p["age"]["distinct_count"] == 4
-    assert p["age"]["mean"] == pytest.approx(36.25)
-    assert p["age"]["stddev"] == pytest.approx(np.std([25, 35, 40, 45], ddof=1))
-    assert p["name"]["min"] is None and p["name"]["data_type"] == "string"
-    assert p["salary"]["data_type"] == "float"
-    assert all(r["rows"] == 5 for r in p.values())
+def test_profile_counts_and_moments(spark):
+    p = by_column(profile.profile_columns(gauges(spark)))
+    assert p["level"]["null_count"] == 1 and p["level"]["distinct_count"] == 4
+    assert p["level"]["mean"] == pytest.approx(6.4)
+    assert p["level"]["stddev"] == pytest.approx(np.std([3, 7, 7, 11, 4], ddof=1))
+    assert p["site"]["min"] is None and p["site"]["data_type"] == "string"
+    assert p["flow"]["data_type"] == "float"
+    assert all(r["rows"] == 6 for r in p.values())
 
 
-def test_ties_break_by_value(staff5):
-    m = by_column(profile.most_least_common(staff5, ["department"]))["department"]
-    assert (m["most"], m["most_count"], m["least"], m["least_count"]) == ("IT", 2, "Sales", 2)
-    assert m["null_count"] == 1 and m["distinct"] == 2
+def test_ties_break_by_value(spark):
+    m = by_column(profile.most_least_common(gauges(spark), ["site"]))["site"]
+    assert (m["most"], m["most_count"], m["least"], m["least_count"]) == ("north", 2, "west", 1)
+    assert m["null_count"] == 1 and m["distinct"] == 3
 
 
 def test_empty_table_keeps_one_row_per_column(spark):
-    empty = spark.createDataFrame([], SCHEMA)
+    empty = gauges(spark).where("false")
     p = by_column(profile.profile_columns(empty))
-    assert set(p) == {"id", "name", "age", "salary", "department"}
-    assert p["age"]["distinct_count"] == 0 and p["age"]["mean"] is None
-    d = by_column(profile.describe_numeric(empty, ["age"]))
-    assert d["age"]["count"] == 0 and d["age"]["q50"] is None
-    assert distribution.histogram_auto(empty, "age").count() == 0
-    assert by_column(profile.missing_pct(empty))["age"]["missing_pct"] is None
+    assert set(p) == {"site", "level", "flow"}
+    assert p["level"]["distinct_count"] == 0 and p["level"]["mean"] is None
+    d = by_column(profile.describe_numeric(empty, ["level"]))
+    assert d["level"]["count"] == 0 and d["level"]["q50"] is None
+    assert distribution.histogram_auto(empty, "level").count() == 0
+    assert by_column(profile.missing_pct(empty))["level"]["missing_pct"] is None
 
 
 def test_nan_is_missing_and_constant_column(spark):
@@ -78,11 +68,11 @@ def test_array_struct_map_columns_count_by_json(spark):
     assert counts == {'["a","b"]': 1, '["b","a"]': 1, "[]": 1, None: 1}
 
 
-def test_top_values_and_samples(staff5):
-    top = profile.top_values(staff5, ["department"], 1).collect()
-    assert [(r["value"], r["count"], r["pct"]) for r in top] == [("IT", 2, 50.0)]
-    s = by_column(profile.sample_values(staff5, ["name"], 2))["name"]["samples"]
-    assert s == ["Ann", "Bo"]
+def test_top_values_and_samples(spark):
+    top = profile.top_values(gauges(spark), ["site"], 1).collect()
+    assert [(r["value"], r["count"], r["pct"]) for r in top] == [("north", 2, 40.0)]
+    s = by_column(profile.sample_values(gauges(spark), ["site"], 2))["site"]["samples"]
+    assert s == ["north", "south"]
 
 
 @pytest.mark.parametrize("n", [1, 2, 5, 101, 1000])
@@ -127,13 +117,13 @@ def test_pairwise_complete_correlation(spark):
     assert sq[("a", "a")] == 1.0 and sq[("a", "b")] == sq[("b", "a")]
 
 
-def test_null_counts(staff5):
-    assert {r["column"]: r["null_count"] for r in profile.null_counts(staff5).collect()}["name"] == 1
+def test_null_counts(spark):
+    assert {r["column"]: r["null_count"] for r in profile.null_counts(gauges(spark)).collect()} == {"site": 1, "level": 1, "flow": 1}
 
 
-def test_table_summary_text_min_max(staff5):
-    rows = profile.table_summary(staff5, ["age", "name"]).collect()
+def test_table_summary_text_min_max(spark):
+    rows = profile.table_summary(gauges(spark), ["level", "site"]).collect()
     s = {(r["column"], r["statistic"]): (r["value"], r["text_value"]) for r in rows}
-    assert s[("name", "min")] == (None, "Ann") and s[("name", "count")] == (4.0, None)
-    assert s[("age", "50%")][0] == pytest.approx(37.5)
-    assert not math.isnan(s[("age", "stddev")][0])
+    assert s[("site", "min")] == (None, "north") and s[("site", "count")] == (5.0, None)
+    assert s[("level", "50%")][0] == pytest.approx(7.0)
+    assert not math.isnan(s[("level", "stddev")][0])

@@ -59,6 +59,18 @@ def test_store_round_trip_is_exact_and_reruns_replace(spark, folder):
     assert store.read(8).count() == 1
 
 
+def test_writing_one_upload_keeps_the_others(spark, folder):
+    def upload(dataset_id, value):
+        return spark.createDataFrame([(dataset_id, value), (dataset_id, value)], "dataset_id long, v string")
+
+    store = DatasetStore(spark, os.path.join(folder, "uploads"))
+    for dataset_id, value in ((7, "first"), (8, "other"), (7, "again")):
+        store.write(upload(dataset_id, value))
+    assert sorted((r["dataset_id"], r["v"]) for r in store.read().collect()) == [(7, "again"), (7, "again"), (8, "other"), (8, "other")]
+    assert [r["v"] for r in store.read(8).collect()] == ["other", "other"]
+    assert store.read(9).count() == 0
+
+
 def test_publish_replaces_earlier_contents(spark, folder):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, s string")
     target = os.path.join(folder, "pub")
@@ -127,6 +139,18 @@ def test_request_statuses(spark, catalog):
     assert typed[(6, "dept")]["text_value"] == "5"
 
 
+def test_numbers_out_of_range_and_white_space(spark, catalog):
+    # Made-up values for one integer input; the other inputs are fine.
+    values = {1: 99999999999999999999, 2: 1e30, 3: "99999999999999999999", 4: "\t7", 5: 9223372036854775807, 6: "7\n"}
+    rest = {"rate": 1, "remote": 1, "dept": "IT"}
+    rows = [(k, "m1", json.dumps({"features": {"age": v, **rest}})) for k, v in values.items()]
+    parsed = score.parse_requests(spark.createDataFrame(rows, "request_id long, model_key string, body string"), catalog)
+    status = {r["request_id"]: r["status"] for r in parsed.collect()}
+    assert status == {1: "bad_value", 2: "bad_value", 3: "bad_value", 4: "ok", 5: "ok", 6: "ok"}
+    ages = {r["request_id"]: r["long_value"] for r in score.typed_inputs(parsed).where("name = 'age'").collect()}
+    assert ages == {4: 7, 5: 9223372036854775807, 6: 7}
+
+
 def test_latest_state_stream_survives_restart_and_late_rows(spark, folder):
     schema = "run_id long, dataset_id long, task_type string, status string, model_key string, event_at timestamp_ntz"
     src = os.path.join(folder, "runs")
