@@ -85,18 +85,24 @@ def bodies(docs: DataFrame) -> DataFrame:
 
 
 def shared_coordinates(texts: DataFrame) -> DataFrame:
-    """node and the coordinate-value pairs it shares with other texts, rarest first, if they are enough for a match."""
+    """node and the coordinate-value pairs it shares with other texts, rarest first, if they are enough for a match.
+
+    ``prefix`` holds the pairs to post the text under, ``held`` a short hash of every pair, enough to tell candidates.
+    """
     pairs = texts.select("node", F.posexplode("signature").alias("coordinate", "minimum")).select(
         "node", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("minimum")).alias("value")
     )
     shared = pairs.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
     held = pairs.join(shared, "value").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("held"))
-    return held.where(F.size("held") >= MATCHES).select("node", F.col("held.value").alias("held"))
+    prefix = F.slice("held.value", F.lit(1), F.size("held") - (MATCHES - 1))
+    return held.where(F.size("held") >= MATCHES).select(
+        "node", prefix.alias("prefix"), F.transform("held.value", lambda v: F.hash(v)).alias("held")
+    )
 
 
 def postings(held: DataFrame) -> DataFrame:
     """(value, node): each text under the pairs in its prefix; those that no other text holds come first there and post nothing."""
-    return held.select("node", F.explode(F.slice("held", F.lit(1), F.size("held") - (MATCHES - 1))).alias("value"))
+    return held.select("node", F.explode("prefix").alias("value"))
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -179,7 +185,7 @@ def _meetings_apart(lists: DataFrame, labels: DataFrame, held: DataFrame) -> Dat
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component")
-        .join(held, "node")
+        .join(held.select("node", "held"), "node")
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +193,7 @@ def _meetings_apart(lists: DataFrame, labels: DataFrame, held: DataFrame) -> Dat
             own, components = rows.column("own").to_numpy(), rows.column("component").to_numpy()
             one_block = rows.column(1)[0] == rows.column(2)[0]
             values, sizes = rows.column("held").flatten().to_numpy(), rows.column("held").value_lengths().to_numpy()
-            begins, value = np.cumsum(sizes) - sizes, rows.column(0)[0].as_py()
+            begins, value = np.cumsum(sizes) - sizes, rows.column("mark")[0].as_py()
             found = np.zeros(len(own), bool)
             for i, both, first in _overlaps(values, sizes, components):
                 here = np.flatnonzero(values[begins[i] : begins[i] + sizes[i]] == value)[0]
@@ -197,7 +203,7 @@ def _meetings_apart(lists: DataFrame, labels: DataFrame, held: DataFrame) -> Dat
             if found.any():
                 yield rows.select(["value", "i", "j", "node", "component"]).filter(pa.array(found))
 
-    return _by_block(dealt.select("value", "i", "j", "own", "node", "component", "held")).mapInArrow(
+    return _by_block(dealt.select("value", "i", "j", F.hash("value").alias("mark"), "own", "node", "component", "held")).mapInArrow(
         compared, "value long, i int, j int, node long, component long"
     )
 
