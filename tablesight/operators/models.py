@@ -39,6 +39,7 @@ from pyspark.util import inheritable_thread_target
 from tablesight.functions.constants import one_row
 from tablesight.functions.hashing import hash_bucket, is_train
 from tablesight.functions.types import as_double, field_types, is_numeric, is_text, require_columns
+from tablesight.operators import prepare
 from tablesight.operators.evaluate import silhouette
 from tablesight.session import new_run_dir
 
@@ -360,6 +361,19 @@ def fit_clusters(df: DataFrame, features: Sequence[str], algorithm: str = "kmean
     return model, model.transform(rows)
 
 
+def _indexed(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``df`` with each text feature replaced by its frequency index."""
+    for c in split_features(df, features)[0]:
+        df = prepare.encode_index(df, c, keep=[other for other in df.columns if other != c], output=c)
+    return df
+
+
+def is_cluster_fault(error: Exception) -> bool:
+    """Whether a failed fit is down to the cluster (lost executors, full disks, no memory) rather than to its data."""
+    signs = ("ExecutorLostFailure", "FetchFailed", "No space left on device", "OutOfMemoryError", "SparkContext", "cancelled")
+    return any(sign in str(error) for sign in signs)
+
+
 def run_analysis(
     df: DataFrame,
     kind: str,
@@ -371,6 +385,7 @@ def run_analysis(
     """Run one analysis on chosen features: exploratory, regression, classification or clustering.
 
     An empty feature list means every column except the target (and key).
+    Regression and clustering use text features by their frequency index.
     Any other kind is an error.
     """
     from tablesight.plans import modelling, profiling
@@ -379,15 +394,13 @@ def run_analysis(
     if kind == "exploratory":
         return profiling.exploratory(df, feats)
     if kind == "regression":
-        numeric = [c for c in feats if is_numeric(field_types(df)[c])]
-        return modelling.linear_regression_analysis(df, numeric, target, key)[1]
+        return modelling.linear_regression_analysis(_indexed(df, feats), feats, target, key)[1]
     if kind == "classification":
         text, numeric = split_features(df, feats)
         return modelling.logistic_analysis(df, text, numeric, target, key)[1]
     if kind == "clustering":
-        numeric = [c for c in feats if is_numeric(field_types(df)[c])]
-        _, scored = fit_clusters(df, numeric, "kmeans", n_clusters)
-        return cluster_summary(scored, numeric)
+        _, scored = fit_clusters(_indexed(df, feats), feats, "kmeans", n_clusters)
+        return cluster_summary(scored, feats)
     raise ValueError(f"unsupported analysis type: {kind}")
 
 

@@ -438,8 +438,9 @@ def grouped_profile(df: DataFrame, group: str) -> DataFrame:
     """Initial column profile of every group (upload) at once.
 
     ``group, column, data_type, rows, null_count, distinct_count, min, max,
-    mean, stddev``. One unpivot feeds a (group, column, value) count, so a hot
-    upload is combined map-side; moments come from the numeric unpivot.
+    mean, stddev``. Distinct values are counted from a (group, column, value)
+    count, so a hot upload is combined map-side; moments come from a second
+    aggregation of the same unpivoted rows.
     """
     types = field_types(df)
     cols = [c for c in df.columns if c != group]
@@ -452,26 +453,20 @@ def grouped_profile(df: DataFrame, group: str) -> DataFrame:
         for c in cols
     ]
     long = df.select(F.col(group), F.inline(F.array(*pairs)))
-    per_value = long.groupBy(group, "column", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
+    counts = (
+        long.groupBy(group, "column", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(group, "column")
+        .agg(
+            F.sum("n").cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+            F.count("value").cast("long").alias("distinct_count"),
+        )
     )
-    prof = per_value.groupBy(group, "column").agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-        F.count("value").cast("long").alias("distinct_count"),
-        F.min("lo").alias("min"),
-        F.max("hi").alias("max"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("_k"),
-        F.sum("sx").alias("_sx"),
-        F.sum("sxx").alias("_sxx"),
+    moments = long.groupBy(F.col(group).alias("_group"), F.col("column").alias("_column")).agg(
+        F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev")
     )
-    k = F.col("_k").cast("double")
-    mean = F.try_divide(F.col("_sx"), k)
-    var = F.try_divide(F.col("_sxx") - k * mean * mean, k - 1)
+    prof = counts.join(moments, F.col(group).eqNullSafe(F.col("_group")) & (F.col("column") == F.col("_column")))
     type_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c].simpleString()))])
     return prof.select(
         group,
@@ -482,6 +477,6 @@ def grouped_profile(df: DataFrame, group: str) -> DataFrame:
         "distinct_count",
         "min",
         "max",
-        F.when(F.col("_sx").isNotNull(), mean).alias("mean"),
-        F.when(F.col("_sx").isNotNull() & (k > 1), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
+        "mean",
+        "stddev",
     )

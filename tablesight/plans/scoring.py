@@ -126,6 +126,8 @@ def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits:
         try:
             model, inputs = fit_catalog_model(table, entry)
         except Exception as exc:  # a model that cannot be fitted leaves its requests unscored
+            if models.is_cluster_fault(exc):
+                raise
             return mine.select("request_id").distinct().select(
                 "request_id",
                 F.lit(entry["model_key"]).alias("model_key"),

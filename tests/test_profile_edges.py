@@ -127,3 +127,10 @@ def test_table_summary_text_min_max(spark):
     assert s[("site", "min")] == (None, "north") and s[("site", "count")] == (5.0, None)
     assert s[("level", "50%")][0] == pytest.approx(7.0)
     assert not math.isnan(s[("level", "stddev")][0])
+
+
+def test_grouped_profile_keeps_the_deviation_of_large_numbers(spark):
+    df = spark.createDataFrame([(1, 10_000_000_000 + i) for i in range(5)] + [(None, 3)], "upload int, x bigint")
+    found = {r["upload"]: r for r in profile.grouped_profile(df, "upload").collect()}
+    assert found[1]["stddev"] == pytest.approx(2.5**0.5, rel=1e-9) and found[1]["distinct_count"] == 5
+    assert found[None]["rows"] == 1 and found[None]["stddev"] is None

@@ -198,3 +198,12 @@ def test_saved_model_round_trip(spark, regression_frame):
     p1 = [r["prediction"] for r in model.transform(x).collect()]
     p2 = [r["prediction"] for r in again.transform(x).collect()]
     assert p1 == p2
+
+
+def test_regression_and_clustering_use_text_features(spark):
+    # Pay depends on the department and on age, so both must get a coefficient.
+    rows = [(i, "sales" if i % 3 else "lab", 20 + i % 17, 100.0 * (i % 3 == 0) + 2 * (20 + i % 17)) for i in range(90)]
+    df = spark.createDataFrame(rows, "id bigint, department string, age int, pay double")
+    found = {r["term"]: r["coefficient"] for r in models.run_analysis(df, "regression", ["department", "age"], "pay").collect()}
+    assert found["department"] == pytest.approx(100) and found["age"] == pytest.approx(2)
+    assert "department" in models.run_analysis(df, "clustering", ["department", "age"]).columns

@@ -30,6 +30,15 @@ def test_csv_keeps_blanks_unless_trimmed(spark, folder):
     assert trimmed[1]["department"] == "Marketing"
 
 
+def test_csv_columns_are_matched_by_name_and_fields_may_hold_line_breaks(spark, folder):
+    path = os.path.join(folder, "staff.csv")
+    # Made-up rows in another column order than the schema, with a number that does not fit its type.
+    with open(path, "w") as f:
+        f.write('name,id\n"Ann\nLee",1\nBo,many\n')
+    rows = read_upload(spark, path, "csv", "id bigint, name string, age int").orderBy("name").collect()
+    assert [tuple(r) for r in rows] == [(1, "Ann\nLee", None), (None, "Bo", None)]
+
+
 def test_unknown_format_is_an_error(spark, folder):
     with pytest.raises(ValueError):
         read_upload(spark, folder, "xlsx")
