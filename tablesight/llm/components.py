@@ -15,15 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     the label of its label, so long chains halve per round. Labels are written
     each round; links never leave the executors.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")), "labels")
+    # Each link in both directions, and each node linked to itself, so that its own label is among those it sees.
+    ways = F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba", "aa", "bb")))
+    both = stored(links.where("a <> b").select(F.inline(ways)).distinct(), "links")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")), "labels")
     while True:
         near = (
             both.join(labels, both.b == labels.node)
-            .groupBy("a")
-            .agg(F.min("component").alias("near"))
-            .join(labels, F.col("a") == F.col("node"))
-            .select("node", F.col("component").alias("was"), F.least("near", "component").alias("component"))
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.max(F.when(F.col("a") == F.col("b"), F.col("component"))).alias("was"), F.min("component").alias("component"))
         )
         onward = labels.select(F.col("node").alias("to"), F.col("component").alias("onward"))
         new = stored(
