@@ -3,9 +3,10 @@
 A page becomes a tree of elements without those that never hold an article
 (menus, forms, scripts, notices, adverts, comments). Every element's density is
 its characters per tag, adjusted for how much of them is link text; the element
-whose children's densities add up to most is the article. The least density on
-the path from it up to the body is the threshold that other parts outside it
-must reach to be kept as well.
+whose children's densities add up to most marks the article: all of the article
+or main element around it is kept, or itself if there is none. The least density
+on the path from it up to the body is the threshold that other elements outside
+must reach to be kept as well; loose text beside it stays.
 """
 
 from __future__ import annotations
@@ -30,10 +31,14 @@ BLOCK = frozenset(
 ASIDE = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea input iframe object svg canvas dialog menu".split()
 )
-# Words in class, id or role that mark such parts in other elements.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal|newsletter|subscribe"
-    r"|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|side-bar|widget|related|share|sharing|social|header|footer|comment\w*|disqus|reply|replies)(?:$|[\s_-])",
+# Names in class, id or role that mark such parts in other elements. Only whole names count: "has-sidebar" is the page around one.
+ASIDE_WORD = (
+    r"(?:ad|ads|adv|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal|newsletter|subscribe"
+    r"|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|side-bar|widget|related|share|sharing|social|header|footer|comment|comments|commentlist|disqus|reply|replies)"
+)
+ASIDE_NAME = re.compile(
+    rf"(?<!\S)(?:(?:site|main|page|post|entry|article|top|bottom|global|primary|secondary|mobile)[_-]+)*{ASIDE_WORD}"
+    rf"(?:[_-]+(?:{ASIDE_WORD}|left|right|top|bottom|container|wrapper|wrap|box|area|list|section|block|bar|buttons?|links?|form|inner|items?|posts|articles|text|message|overlay|unit|slot|[0-9]+))*(?!\S)",
     re.IGNORECASE,
 )
 # Start tags that end an open paragraph or item of the same kind.
@@ -72,7 +77,7 @@ class Tree(HTMLParser):
             self._close({"p"}, BLOCK - {"p"})
         if tag in ENDS:
             self._close(ENDS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
-        marked = any(k in ("class", "id", "role") and v and ASIDE_WORDS.search(v) or k == "hidden" for k, v in attrs)
+        marked = any(k in ("class", "id", "role") and v and ASIDE_NAME.search(v) or k == "hidden" for k, v in attrs)
         node = Element(tag, self.at, self.at.aside or tag in ASIDE or marked and tag not in ("article", "main"))
         self.at.parts.append(node)
         self.elements.append(node)
@@ -148,8 +153,12 @@ def main_text(html: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
-    for child, parent in zip(path, path[1:]):
-        parent.parts = [p for p in parent.parts if p is child or isinstance(p, Element) and p.density >= threshold]
+    # The outermost article, since articles can hold others; else the outermost main element.
+    whole = max((i for i, e in enumerate(path) if e.tag == "article"), default=None)
+    if whole is None:
+        whole = max((i for i, e in enumerate(path) if e.tag == "main"), default=0)
+    for child, parent in zip(path[whole:], path[whole + 1 :]):
+        parent.parts = [p for p in parent.parts if p is child or isinstance(p, str) or p.density >= threshold]
     blocks: list[list[str]] = [[]]
     _blocks(tree.root, blocks)
     lines = (" ".join("".join(b).split()) for b in blocks)
