@@ -15,6 +15,7 @@ from tablesight.llm.packing import pack
 from tablesight.llm.page_text import extract_text
 from tablesight.llm.personal_data import KINDS, find_personal_data
 from tablesight.llm.quality import fit, score
+from tablesight.llm.quality_rules import MEASURES, apply_rules
 from tablesight.llm.token_files import read_token_files, write_token_files
 from tablesight.plans.tables import read_table
 from tablesight.session import new_run_dir
@@ -101,3 +102,9 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a language model learnt from nine tenths of them."""
     return score_texts(read_table(spark, tables_dir, "documents").withColumn("held_out", held_out(10)))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether it passes the rules of its language and source."""
+    judged = apply_rules(read_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept")

@@ -45,6 +45,11 @@ def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(BASE), powers(pow(BASE, -1, 1 << 64))
 
 
+def powers(size: int) -> np.ndarray:
+    """At least ``size`` powers of the hashes' base, from 0."""
+    return _powers(max(21, size.bit_length()))[0]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
