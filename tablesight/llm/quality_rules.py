@@ -37,10 +37,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def without(text: Column, letters: str) -> Column:
-    return F.translate(text, letters, "")
-
-
 def words(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(SPACE))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[\\x20\\x09-\\x0D]+"))
@@ -87,11 +83,10 @@ def measured(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return docs.drop(*MEASURES).select(
         "*",
-        F.length(without(text, SPACE)).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(without(text, SYMBOLS))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         repeated_lines(text).cast("long").alias("n_dup_lines"),
-        let(words(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).cast("long").alias("n_repeat_words"))).alias("_words"),
-    ).select("*", "_words.*").drop("_words")
+        let(words(text), lambda w: F.struct(F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"), repeated_words(w).alias("n_repeat_words"))).alias("_words"),
+    ).select("*", *(F.col(f"_words.{m}").cast("long").alias(m) for m in ("n_words", "word_chars", "n_repeat_words"))).drop("_words")
 
 
 def rate(name: str) -> Column:
