@@ -118,5 +118,6 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, p
                     yield from flush()
                     held = 0
         yield from flush()
+        encoder(tokenizer).trim()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(packed, PIECE_SCHEMA)

@@ -150,6 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                     held, tables = 0, tables + 1
         if pool:
             yield from flush()
+        encoder(tokenizer).trim()
 
     # Text breaks ties, so that many rows without an id, or with the same one, still spread over files.
     tie = F.xxhash64("text")

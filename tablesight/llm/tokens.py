@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 UNUSUAL_SPACE = r"(^|[\s\x0b\x1c-\x1f\x{85}\p{Z}])[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 # Characters encoded together; bounds the memory of one step.
 CHARS_PER_STEP = 8_000_000
-# Words remembered by a worker before it starts afresh; bounds its memory.
-WORDS_KEPT = 1_500_000
+# Most words remembered within a task, and how many of the most used ones a worker keeps for its next task.
+WORDS_HELD = 300_000
+WORDS_KEPT = 100_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -36,15 +37,31 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.resting = ""
         self.starts = np.zeros(1 << 16, np.int64)
         self.sizes = np.zeros(1 << 16, np.int64)
+        self.uses = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 18, np.uint32)
         self.used = 0
 
+    def trim(self) -> None:
+        """Forget all but the most used words, so that a worker holds little memory between tasks."""
+        n = len(self.known)
+        if n > WORDS_KEPT:
+            often = np.zeros(n, bool)
+            often[np.argpartition(-self.uses[:n], WORDS_KEPT)[:WORDS_KEPT]] = True
+            sizes = np.where(often, self.sizes[:n], 0)
+            self.ids = self.ids[: self.used][np.repeat(often, self.sizes[:n])]
+            self.resting = " ".join(w for w, stays in zip(self.known, often.tolist()) if stays)
+            self.starts, self.sizes, self.uses = (np.cumsum(sizes) - sizes)[often], self.sizes[:n][often], self.uses[:n][often]
+            self.used = len(self.ids)
+        else:
+            self.resting = " ".join(self.known)
+        # One text instead of many small objects, so that the memory between them goes back to the system.
+        self.known = {}
+        pa.default_memory_pool().release_unused()
+
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -71,7 +88,7 @@ class TextEncoder:
         ids = self._word_ids(unit)
         k = len(self.known)
         if k >= len(self.starts):
-            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
+            self.starts, self.sizes, self.uses = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes, self.uses))
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.known[unit] = k
@@ -80,17 +97,24 @@ class TextEncoder:
         self.used += len(ids)
         return k
 
+    def _wake(self) -> None:
+        if self.resting:
+            self.known = {w: i for i, w in enumerate(self.resting.split(" "))}
+            self.resting = ""
+
     def _step(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         unusual = pc.match_substring_regex(texts, UNUSUAL_SPACE).to_numpy(zero_copy_only=False)
         marked = pc.binary_join_element_wise("\n", pc.replace_substring(texts, "\n", " \n"), "")
         units = pc.split_pattern(pc.if_else(pa.array(unusual), "\n", marked), " ")
         numbered = units.flatten().dictionary_encode()
-        if len(self.known) > WORDS_KEPT:
-            self._forget()
+        if len(self.known) > WORDS_HELD:
+            self.trim()
+        self._wake()
         words = numbered.dictionary.to_pylist()
         codes = [self._code(w) if k is None else k for w, k in zip(words, map(self.known.get, words))]
         codes = np.array(codes, np.int64)
         codes = codes[numbered.indices.to_numpy()]
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         begins, sizes = self.starts[codes], self.sizes[codes]
         bounds = units.offsets.to_numpy().astype(np.int64)
         begins[bounds[:-1]] += 1  # the line break put before each text
