@@ -92,6 +92,20 @@ def _spread(vectors: np.ndarray, norms: np.ndarray, near: np.ndarray, apart: np.
     return out
 
 
+def _reach_all(links: np.ndarray) -> None:
+    """Give every vector that none links to a place among the links of one of its own neighbours."""
+    known = np.bincount(links[links >= 0], minlength=len(links))
+    for v in np.flatnonzero(known == 0):
+        for u in links[v][links[v] >= 0]:
+            row = links[u]
+            spare = np.flatnonzero((row < 0) | (known[row] > 1))
+            if len(spare):
+                known[row[spare[-1]]] -= row[spare[-1]] >= 0
+                row[spare[-1]] = v
+                known[v] = 1
+                break
+
+
 def _layer(vectors: np.ndarray) -> np.ndarray:
     """Neighbour array of one layer; vectors join in growing groups, linked both ways."""
     n = len(vectors)
@@ -134,6 +148,7 @@ def _layer(vectors: np.ndarray) -> np.ndarray:
             order = np.argsort(apart, 1)
             links[at] = _spread(vectors, norms, np.take_along_axis(part, order, 1), np.take_along_axis(apart, order, 1), WIDTH)
         size = int(new[-1]) + 1
+        _reach_all(links[:size])
     return links
 
 
