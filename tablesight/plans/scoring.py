@@ -1,29 +1,13 @@
-"""Scoring jobs: validate scoring requests, then score the valid ones with fitted models."""
+"""Validating scoring requests."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    OneVsRest,
-    RandomForestClassifier,
-)
-from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesight.operators import models, score
-from tablesight.plans.advice import latest_uploads
+from tablesight.operators import score
 from tablesight.plans.tables import read_table
 from tablesight.session import new_run_dir
-from tablesight.sources.store import DatasetStore
 
 PARSED_COLUMNS = ["request_id", "model_key", "status", "bad_feature", "n_inputs"]
 
@@ -51,106 +35,6 @@ def score_requests_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/parsed").select(*PARSED_COLUMNS)
 
 
-def _estimator(task: str, algorithm: str, n_inputs: int, n_classes: int):
-    if task == "clustering":
-        return {
-            "kmeans": KMeans(k=3, seed=42),
-            "bisecting_kmeans": BisectingKMeans(k=3, seed=42),
-            "gaussian_mixture": GaussianMixture(k=3, seed=42),
-        }[algorithm]
-    if task == "classification":
-        if algorithm == "gbt" and n_classes > 2:
-            # Boosted trees are binary in Spark: one model per class for more classes.
-            return OneVsRest(classifier=GBTClassifier(seed=42), parallelism=2)
-        return {
-            "random_forest": RandomForestClassifier(seed=42),
-            "gbt": GBTClassifier(seed=42),
-            "logistic": LogisticRegression(),
-            "decision_tree": DecisionTreeClassifier(seed=42),
-            "neural_network": MultilayerPerceptronClassifier(layers=[n_inputs, 10, 5, max(n_classes, 2)], seed=42),
-        }[algorithm]
-    return {
-        "random_forest": RandomForestRegressor(seed=42),
-        "gbt": GBTRegressor(seed=42),
-        "linear": LinearRegression(),
-        "decision_tree": DecisionTreeRegressor(seed=42),
-    }[algorithm]
-
-
-def fit_catalog_model(table: DataFrame, entry) -> tuple:
-    """Fit a saved model's algorithm, inputs and target on its upload's rows (default parameters)."""
-    seen: set[str] = set()
-    inputs = []
-    for e in entry["input_schema"]:
-        if not e["is_target"] and e["name"] not in seen:
-            seen.add(e["name"])
-            inputs.append(e.asDict())
-    text = [e["name"] for e in inputs if e["is_indexed"]]
-    numeric = [e["name"] for e in inputs if not e["is_indexed"]]
-    task = entry["task_type"].lower()
-    target = entry["target"] if task != "clustering" else None
-    frame, label_stages = models.labelled_frame(table, text, numeric, target, task=task if target else "regression")
-    if label_stages:
-        frame = Pipeline(stages=label_stages).fit(frame).transform(frame)
-    n_classes = int(frame.agg(F.max("label")).first()[0] or 0) + 1 if task == "classification" else 0
-    est = _estimator(task, entry["algorithm"], len(inputs), n_classes)
-    model = Pipeline(stages=[*models.feature_stages(text, numeric), est]).fit(frame)
-    return model, inputs
-
-
-def score_requests_predict(spark: SparkSession, tables_dir: str, parallel_fits: int = 8) -> DataFrame:
-    """One prediction per valid request, from a model of the request's catalog entry fitted on its upload.
-
-    The model catalog stores no fitted parameters, so each catalog model is
-    fitted on the rows of its dataset (found through the upload log) with its
-    algorithm and declared inputs; fits run concurrently as separate Spark
-    jobs. Each model scores its own valid requests, and all predictions are
-    written once and returned. A model whose fit fails gives NULL predictions
-    and the error's name for its requests.
-    """
-    run = validate_requests(spark, tables_dir)
-    typed = spark.read.parquet(f"{run}/inputs")
-    catalog = read_table(spark, tables_dir, "saved_models").collect()
-    wanted = sorted({e["dataset_id"] for e in catalog})
-    uploads = read_table(spark, tables_dir, "uploads").where(F.col("dataset_id").isin(wanted))
-    kinds = {r["dataset_id"]: r["content_kind"] for r in latest_uploads(uploads).select("dataset_id", "content_kind").collect()}
-    stores = {}
-    for k in sorted({kinds[e["dataset_id"]] for e in catalog}):
-        store = DatasetStore(spark, f"{run}/store/{k}")
-        rows = read_table(spark, tables_dir, k).where(F.col("dataset_id").isin(wanted))
-        stores[k] = partial(store.read, version=store.write(rows, "dataset_id"))
-
-    def one(entry) -> DataFrame:
-        table = stores[kinds[entry["dataset_id"]]](entry["dataset_id"])
-        mine = typed.where(F.col("model_key") == entry["model_key"])
-        try:
-            model, inputs = fit_catalog_model(table, entry)
-        except Exception as exc:  # a model that cannot be fitted leaves its requests unscored
-            if models.is_cluster_fault(exc):
-                raise
-            return mine.select("request_id").distinct().select(
-                "request_id",
-                F.lit(entry["model_key"]).alias("model_key"),
-                F.lit(None).cast("double").alias("prediction"),
-                F.lit(type(exc).__name__).alias("error"),
-            )
-        wide = score.wide_inputs(mine, inputs)
-        return model.transform(wide).select(
-            "request_id",
-            F.lit(entry["model_key"]).alias("model_key"),
-            F.col("prediction").cast("double"),
-            F.lit(None).cast("string").alias("error"),
-        )
-
-    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        parts = list(pool.map(one, catalog))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out.write.parquet(f"{run}/predictions")
-    return spark.read.parquet(f"{run}/predictions")
-
-
 SCORE_REQUESTS_PARSE_SQL = r"""
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, model_key, body FROM score_requests),
 m AS (SELECT model_key, list_filter(input_schema, lambda e: NOT coalesce(e.is_target, false)) AS inputs FROM saved_models),
