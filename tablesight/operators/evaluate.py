@@ -69,13 +69,13 @@ def auc_rank(df: DataFrame, score: str, positive: str) -> DataFrame:
     )
 
 
-def silhouette(df: DataFrame, features: Sequence[str], cluster: str, decimals: int | None = 4) -> DataFrame:
+def silhouette(df: DataFrame, features: Sequence[str], cluster: str, decimals: int | None = 4, others_only: bool = False) -> DataFrame:
     """Mean silhouette under squared Euclidean distance: one row ``silhouette``.
 
     For a point, a = mean squared distance to the points of its own cluster
     (itself included, divisor the cluster size) and b = the smallest mean
     squared distance to another cluster; s = (b - a)/max(a, b), 0 for a point
-    alone in its cluster. Mean squared distances come from per-cluster sums
+    alone in its cluster. With ``others_only``, a leaves the point itself out. Mean squared distances come from per-cluster sums
     (size, sum of coordinates, sum of squared norms), so the cost is one pass
     plus one summary per cluster, never all pairs of points.
     """
@@ -112,7 +112,7 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: str, decimals: i
     own = F.get(F.filter(F.col("_d"), lambda s: s["k"] == F.col("_k")), 0)
     others = F.filter(F.col("_d"), lambda s: s["k"] != F.col("_k"))
     b = F.array_min(F.transform(others, lambda s: s["d"]))
-    a = own["d"]
+    a = own["d"] * own["n"] / (own["n"] - 1) if others_only else own["d"]
     s = (
         F.when(own["n"] <= 1, F.lit(0.0))
         .when(b.isNull(), F.lit(0.0))

@@ -370,8 +370,10 @@ def _indexed(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def is_cluster_fault(error: Exception) -> bool:
     """Whether a failed fit is down to the cluster (lost executors, full disks, no memory) rather than to its data."""
-    signs = ("ExecutorLostFailure", "FetchFailed", "No space left on device", "OutOfMemoryError", "SparkContext", "cancelled")
-    return any(sign in str(error) for sign in signs)
+    signs = ("ExecutorLostFailure", "FetchFailed", "No space left on device", "OutOfMemoryError", "SparkContext was shut down", "cancelled")
+    # Only messages tell: the lines of a Java stack trace name Spark's classes for any error.
+    messages = [line for line in str(error).splitlines() if not line.lstrip().startswith("at ")]
+    return any(sign in line for sign in signs for line in messages)
 
 
 def run_analysis(
@@ -430,7 +432,7 @@ def clustering_report(
         ]
         schema = "cluster int, size bigint, " + ", ".join(f"{c} double" for c in features)
         summary = scored.sparkSession.createDataFrame(rows, schema)
-    sil = one_row(silhouette(scored, features, "prediction", 4)).get("silhouette")
+    sil = one_row(silhouette(scored, features, "prediction", 4, others_only=True)).get("silhouette")
     return summary.select(
         F.concat(F.lit("Cluster "), F.col("cluster").cast("string")).alias("cluster"),
         F.col("size").cast("long"),

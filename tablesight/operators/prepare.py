@@ -106,12 +106,12 @@ def category_index(df: DataFrame, column: str) -> DataFrame:
 def encode_index(df: DataFrame, column: str, keep: Sequence[str] = (), output: str | None = None) -> DataFrame:
     """Replace a text column by its frequency index (double); NULL gets the number of categories."""
     output = output or f"{column}_index"
-    idx = category_index(df, column)
+    idx = category_index(df, column).toDF("_category", "_place")
     k = float(idx.count())
     # Categories are usually few: broadcast them (after a size check) so a very
     # frequent category does not skew a shuffle join.
-    joined = df.join(broadcast_if_small(idx), df[column] == idx["value"], "left")
-    return joined.select(*keep, F.coalesce(F.col("index"), F.lit(k)).alias(output))
+    joined = df.join(broadcast_if_small(idx), df[column] == F.col("_category"), "left")
+    return joined.select(*keep, F.coalesce(F.col("_place"), F.lit(k)).alias(output))
 
 
 def pca_explained(df: DataFrame, columns: Sequence[str], k: int = 2) -> DataFrame:

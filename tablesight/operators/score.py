@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tablesight.functions.joins import broadcast_if_small
 
-INT_TYPES = ("int", "integer", "long", "bigint", "short", "smallint", "tinyint", "byte")
-FLOAT_TYPES = ("double", "float", "decimal")
+INT_TYPES = ("int", "integer", "long", "bigint")
+FLOAT_TYPES = ("double", "float")
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _FLOAT_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _INT_VARIANT = ("BIGINT", "INT", "SMALLINT", "TINYINT")

@@ -75,16 +75,15 @@ WITH d AS (SELECT DISTINCT * FROM uploads)
 SELECT dataset_id, status, original_filename, file_format, content_kind, created_at, updated_at,
        (count(*) OVER (PARTITION BY dataset_id))::BIGINT AS records
 FROM d QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY updated_at DESC, status DESC,
-    collection_name DESC NULLS LAST, original_filename DESC NULLS LAST, file_format DESC NULLS LAST,
-    content_kind DESC NULLS LAST, columns DESC NULLS LAST, size_bytes DESC NULLS LAST, created_at DESC NULLS LAST) = 1
+    original_filename DESC NULLS LAST, file_format DESC NULLS LAST, content_kind DESC NULLS LAST, created_at DESC NULLS LAST,
+    collection_name DESC NULLS LAST, columns DESC NULLS LAST, size_bytes DESC NULLS LAST) = 1
 """
 
 RUNLOG_REPORT_SQL = """
 WITH u AS (SELECT dataset_id, original_filename FROM uploads
            QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY updated_at DESC, status DESC,
-             collection_name DESC NULLS LAST, original_filename DESC NULLS LAST, file_format DESC NULLS LAST,
-             content_kind DESC NULLS LAST, columns DESC NULLS LAST, size_bytes DESC NULLS LAST,
-             created_at DESC NULLS LAST) = 1),
+    original_filename DESC NULLS LAST, file_format DESC NULLS LAST, content_kind DESC NULLS LAST, created_at DESC NULLS LAST,
+    collection_name DESC NULLS LAST, columns DESC NULLS LAST, size_bytes DESC NULLS LAST) = 1),
 t AS (SELECT dataset_id, task_type, status, model_key, error, event_at,
              count(DISTINCT run_id) OVER (PARTITION BY dataset_id, task_type) AS runs
       FROM task_runs

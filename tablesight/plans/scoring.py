@@ -49,10 +49,10 @@ e AS (SELECT request_id, u.pos, u.e.name AS name, lower(u.e.original_type) AS t,
       WHERE good_json AND known),
 c AS (SELECT request_id, pos, name,
              CASE WHEN jt IS NULL OR jt = 'NULL' THEN 'missing_feature'
-                  WHEN t IN ('int', 'integer', 'long', 'bigint', 'short', 'smallint', 'tinyint', 'byte') THEN
+                  WHEN t IN ('int', 'integer', 'long', 'bigint') THEN
                        CASE WHEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR (jt = 'VARCHAR' AND regexp_full_match(s, '[+-]?[0-9]+'))
                             THEN 'ok' ELSE 'bad_value' END
-                  WHEN t IN ('double', 'float', 'decimal') THEN
+                  WHEN t IN ('double', 'float') THEN
                        CASE WHEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                               OR (jt = 'VARCHAR' AND regexp_full_match(s, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
                             THEN 'ok' ELSE 'bad_value' END

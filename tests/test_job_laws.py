@@ -134,14 +134,14 @@ def test_task_runner_outcomes(spark, data_root):
 
 def test_batch_scoring_predicts_every_valid_request(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
-    from tablesight.plans import scoring
+    from tablesight.plans import saved, scoring
 
     parsed = scoring.score_requests_parse(spark, tables).where("status = 'ok'").select("request_id", "model_key")
-    out = scoring.score_requests_predict(spark, tables)
+    out = saved.score_requests_predict(spark, tables)
     got = {(r["request_id"], r["model_key"]) for r in out.collect()}
     expect = {(r["request_id"], r["model_key"]) for r in parsed.collect()}
     assert got == expect and out.count() == len(expect)
-    assert out.where("prediction IS NULL AND error IS NULL").count() == 0
+    assert out.where("prediction IS NULL").count() == 0
 
 
 def test_ingest_logs_profiles_and_uploads(spark, data_root):
