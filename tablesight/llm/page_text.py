@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,6 +42,8 @@ ASIDE_NAME = re.compile(
     rf"(?:[_-]+(?:{ASIDE_WORD}|left|right|top|bottom|container|wrapper|wrap|box|area|list|section|block|bar|buttons?|links?|form|inner|items?|posts|articles|text|message|overlay|unit|slot|[0-9]+))*(?!\S)",
     re.IGNORECASE,
 )
+# An article that is a reader's comment.
+COMMENT_NAME = re.compile(r"(?<!\S)(?:[a-z]+[_-]+)?(?:comment|reply)(?:[_-]\S*)?(?!\S)", re.IGNORECASE)
 # Start tags that end an open paragraph or item of the same kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -60,15 +63,23 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None, False)
         self.elements = [self.root]
+        # Open elements by tag, so that an end tag without a start costs no search.
+        self.open: Counter[str] = Counter()
 
     def _close(self, tags: set[str], within: frozenset[str] = frozenset()) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent is not None and node.tag not in tags:
             if node.tag in within:
                 return
             node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        while node.parent is not None and self.at is not node.parent:
+            self._leave()
+
+    def _leave(self) -> None:
+        self.open[self.at.tag] -= 1
+        self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -77,17 +88,19 @@ class Tree(HTMLParser):
             self._close({"p"}, BLOCK - {"p"})
         if tag in ENDS:
             self._close(ENDS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
-        marked = any(k in ("class", "id", "role") and v and ASIDE_NAME.search(v) or k == "hidden" for k, v in attrs)
-        node = Element(tag, self.at, self.at.aside or tag in ASIDE or marked and tag not in ("article", "main"))
+        names = COMMENT_NAME if tag == "article" else ASIDE_NAME
+        marked = tag != "main" and any(k in ("class", "id", "role") and v and names.search(v) or k == "hidden" and tag != "article" for k, v in attrs)
+        node = Element(tag, self.at, self.at.aside or tag in ASIDE or marked)
         self.at.parts.append(node)
         self.elements.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag not in ("html", "body"):
-            self.at = self.at.parent or self.root
+            self._leave()
 
     def handle_endtag(self, tag):
         if tag in ("html", "body") or tag in VOID:

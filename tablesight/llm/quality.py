@@ -79,7 +79,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> dict[str, n
     score will be 0.5.
     """
     chosen = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int")).orderBy(F.xxhash64(F.lit(5), "doc_id"), "label").limit(most)
-    chosen = docs.join(F.broadcast(chosen), "doc_id").select("text", "label")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     rows = chosen.mapInArrow(_counted, "terms binary, label int").collect()
     if not rows:
         return {"rarity": np.ones(COLUMNS), "directions": np.zeros((COLUMNS, 1)), "vectors": np.zeros((0, 1)), "labels": np.zeros(0)}

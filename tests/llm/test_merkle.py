@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from tablesight.llm import merkle
 from tablesight.llm.merkle import folded, manifest, row_digest
 
 
@@ -40,8 +41,10 @@ def by_hand(rows):
     }
 
 
-@pytest.mark.parametrize("sizes", [[1], [2, 1], [3, 1, 5], [255, 256, 257, 513], [70_000, 3]])
-def test_roots_and_proofs_equal_a_plain_tree(spark, sizes):
+@pytest.mark.parametrize("sizes", [[1], [2, 1], [3, 1, 5], [255, 256, 257, 513]])
+@pytest.mark.parametrize("levels", [8, 2])
+def test_roots_and_proofs_equal_a_plain_tree(spark, monkeypatch, sizes, levels):
+    monkeypatch.setattr(merkle, "LEVELS", levels)
     names = [None, "", "é", "z", "Z"]
     rows = [(names[g], h(str(i), str(g))) for g, n in enumerate(sizes) for i in range(n)]
     rows = [(i * 7 % 100_003, *row) for i, row in enumerate(rows)]
