@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.clustering import BisectingKMeans, GaussianMixture
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import (
@@ -41,6 +41,7 @@ from tablesight.functions.hashing import hash_bucket, is_train
 from tablesight.functions.types import as_double, field_types, is_numeric, is_text, require_columns
 from tablesight.operators import prepare
 from tablesight.operators.evaluate import silhouette
+from tablesight.operators.kmeans import best_centres, nearest_centre_model
 from tablesight.session import new_run_dir
 
 CLASSIFIERS = ("random_forest", "gbt", "logistic", "decision_tree", "neural_network")
@@ -326,38 +327,25 @@ def cross_validated(
 def fit_clusters(df: DataFrame, features: Sequence[str], algorithm: str = "kmeans", k: int = 3, seed: int = 42, restarts: int = 1):
     """Fit a clusterer on complete rows of raw numeric features; returns (pipeline model, scored rows).
 
-    With ``restarts`` > 1, k-means is fitted from several seeds and the fit
-    with the smallest within-cluster sum of squares is kept; the assembled
-    vectors are cached once for all restarts.
+    K-means runs from ``restarts`` starts at once, and the clustering with the
+    smallest within-cluster sum of squares is kept.
     """
     types = field_types(df)
     rows = df.select(*[as_double(c, types[c]).alias(c) for c in features]).dropna()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    vectors = assembler.transform(rows)
-    if restarts > 1:
-        vectors = vectors.persist()
-    def fit_one(r: int):
-        if algorithm == "kmeans":
-            est = KMeans(k=k, seed=seed + r, maxIter=100, tol=1e-9)
-        elif algorithm == "bisecting_kmeans":
-            est = BisectingKMeans(k=k, seed=seed + r)
-        elif algorithm == "gaussian_mixture":
-            est = GaussianMixture(k=k, seed=seed + r)
-        else:
-            raise ValueError(f"unsupported clustering algorithm: {algorithm}")
-        fitted = est.fit(vectors)
-        return (fitted.summary.trainingCost if algorithm == "kmeans" else 0.0, r, fitted)
-
-    try:
-        # Restarts are independent Spark jobs; run a few at once.
-        with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
-            fits = list(pool.map(fit_one, range(restarts)))
-    finally:
-        if restarts > 1:
-            vectors.unpersist()
-    best = min(fits, key=lambda t: (t[0], t[1]))
-    best = (best[0], best[2])
-    model = PipelineModel(stages=[assembler, best[1]])
+    if algorithm == "kmeans":
+        held = rows.persist()
+        try:
+            model = nearest_centre_model(features, best_centres(held, k, restarts, seed))
+        finally:
+            held.unpersist()
+        return model, model.transform(rows)
+    if algorithm == "bisecting_kmeans":
+        est = BisectingKMeans(k=k, seed=seed)
+    elif algorithm == "gaussian_mixture":
+        est = GaussianMixture(k=k, seed=seed)
+    else:
+        raise ValueError(f"unsupported clustering algorithm: {algorithm}")
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), est]).fit(rows)
     return model, model.transform(rows)
 
 
