@@ -1,4 +1,9 @@
-"""Streaming jobs over the service's tables read as streams of files."""
+"""Streaming jobs over the service's tables read as streams of files.
+
+Each job keeps what it has stored, its state and its progress in the folder
+``run``. Called again with the same folder, it reads only files that have come
+since; without one it starts anew.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +17,17 @@ from tablesight.session import new_run_dir
 from tablesight.streaming import jobs
 
 
-def stream_staff_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_staff_ingest(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Read staff as a stream into a stored copy; the per-upload counts of the stored rows."""
-    run = new_run_dir(spark, "streams/staff_ingest")
+    run = run or new_run_dir(spark, "streams/staff_ingest")
     stream = jobs.stream_table(spark, tables_dir, "staff", STAFF_SCHEMA)
     jobs.ingest_stream(stream, f"{run}/store", f"{run}/checkpoint")
     return jobs.upload_counts(spark.read.parquet(f"{run}/store"))
 
 
-def stream_task_runs_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_task_runs_latest(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Current status of every task run, maintained from the task log read as a stream."""
-    run = new_run_dir(spark, "streams/task_runs_latest")
+    run = run or new_run_dir(spark, "streams/task_runs_latest")
     schema = read_table(spark, tables_dir, "task_runs").schema
     stream = jobs.stream_table(spark, tables_dir, "task_runs", schema)
     jobs.keep_changes(jobs.latest_task_runs(stream), f"{run}/changes", f"{run}/checkpoint")
@@ -38,9 +43,9 @@ def stream_task_runs_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_upload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upload_status(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Live number of datasets in each current upload status, from the upload log read as a stream."""
-    run = new_run_dir(spark, "streams/upload_status")
+    run = run or new_run_dir(spark, "streams/upload_status")
     schema = read_table(spark, tables_dir, "uploads").schema
     stream = jobs.stream_table(spark, tables_dir, "uploads", schema)
     jobs.keep_changes(jobs.latest_upload_status(stream), f"{run}/changes", f"{run}/checkpoint")
@@ -48,9 +53,9 @@ def stream_upload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.groupBy("content_kind", "status").agg(F.count(F.lit(1)).cast("long").alias("datasets"))
 
 
-def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Per model and validation outcome, the number of distinct requests seen on the request stream."""
-    run = new_run_dir(spark, "streams/score_requests")
+    run = run or new_run_dir(spark, "streams/score_requests")
     schema = read_table(spark, tables_dir, "score_requests").schema
     stream = jobs.stream_table(spark, tables_dir, "score_requests", schema)
     saved = read_table(spark, tables_dir, "saved_models")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesight.operators import score
+from tablesight.plans import streams
 from tablesight.sources.incremental import load_increments, read_store
 from tablesight.sources.readers import flatten_records, read_upload
 from tablesight.sources.store import DatasetStore, publish, read_published
@@ -80,14 +81,47 @@ def test_writing_one_upload_keeps_the_others(spark, folder):
     assert store.read(9).count() == 0
 
 
-def test_publish_replaces_earlier_contents(spark, folder):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, s string")
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_publish_replaces_earlier_contents(spark, folder, file_format):
+    df = spark.createDataFrame([(1, 'TV 55"'), (2, " b"), (2, ""), (2, None)], "id int, s string")
     target = os.path.join(folder, "pub")
-    publish(df.where("id = 1"), target)
-    publish(df.where("id = 2"), target)
-    assert [r["id"] for r in read_published(spark, target, df.schema).collect()] == [2]
-    publish(df.where("id = 3"), target)
-    assert read_published(spark, target, df.schema).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, target, df.schema, file_format)
+    publish(df.where("id = 1"), target, file_format)
+    assert read_published(spark, target, df.schema, file_format).collect() == [(1, 'TV 55"')]
+    publish(df.where("id = 2"), target, file_format)
+    assert set(read_published(spark, target, df.schema, file_format).collect()) == {(2, ""), (2, " b"), (2, None)}
+    # A version that a stopped job left without its mark does not count.
+    os.makedirs(f"{target}/version=9")
+    assert read_published(spark, target, df.schema, file_format).count() == 3
+    publish(df.where("id = 3"), target, file_format)
+    assert read_published(spark, target, df.schema, file_format).count() == 0
+
+
+STREAM_TABLES = {
+    "stream_staff_ingest": "staff",
+    "stream_task_runs_latest": "task_runs",
+    "stream_upload_status": "uploads",
+    "stream_score_requests": "score_requests",
+}
+
+
+@pytest.mark.parametrize("job", STREAM_TABLES)
+def test_streams_go_on_where_they_stopped(spark, small_tables, folder, job):
+    table = STREAM_TABLES[job]
+    rows = spark.read.parquet(f"{small_tables}/{table}.parquet")
+    arrived = f"{folder}/{table}.parquet"
+    spark.read.parquet(f"{small_tables}/saved_models.parquet").write.parquet(f"{folder}/saved_models.parquet")
+    # Two thirds of the rows come first; then the others, with half of the first again.
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(3))
+    rows.where(part < 2).coalesce(1).write.parquet(arrived)
+    run = f"{folder}/run"
+    getattr(streams, job)(spark, folder, run).collect()
+    rows.where(part > 0).coalesce(1).write.mode("append").parquet(arrived)
+    resumed = getattr(streams, job)(spark, folder, run)
+    anew = getattr(streams, job)(spark, folder)
+    assert resumed.columns == anew.columns and sorted(map(str, resumed.collect())) == sorted(map(str, anew.collect()))
+    assert len(os.listdir(f"{run}/checkpoint/commits")) >= 2
 
 
 def test_incremental_loader_restarts_without_loss_or_doubles(spark, folder):
