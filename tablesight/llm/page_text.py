@@ -32,6 +32,8 @@ BLOCK = frozenset(
 ASIDE = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea input iframe object svg canvas dialog menu".split()
 )
+# Elements that a form holds only if the page, or most of it, is inside the form.
+WHOLE = frozenset({"article", "main", "h1"})
 # Names in class, id or role that mark such parts in other elements. Only whole names count: "has-sidebar" is the page around one.
 ASIDE_WORD = (
     r"(?:ad|ads|adv|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal|newsletter|subscribe"
@@ -65,6 +67,8 @@ class Tree(HTMLParser):
         self.elements = [self.root]
         # Open elements by tag, so that an end tag without a start costs no search.
         self.open: Counter[str] = Counter()
+        # Open forms that may yet turn out to be wrapped around the whole page.
+        self.forms: list[Element] = []
 
     def _close(self, tags: set[str], within: frozenset[str] = frozenset()) -> None:
         if not any(self.open[tag] for tag in tags):
@@ -78,6 +82,8 @@ class Tree(HTMLParser):
             self._leave()
 
     def _leave(self) -> None:
+        if self.forms and self.forms[-1] is self.at:
+            self.forms.pop()
         self.open[self.at.tag] -= 1
         self.at = self.at.parent
 
@@ -90,12 +96,18 @@ class Tree(HTMLParser):
             self._close(ENDS[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
         names = COMMENT_NAME if tag == "article" else ASIDE_NAME
         marked = tag != "main" and any(k in ("class", "id", "role") and v and names.search(v) or k == "hidden" and tag != "article" for k, v in attrs)
-        node = Element(tag, self.at, self.at.aside or tag in ASIDE or marked)
+        node = Element(tag, self.at, tag in ASIDE or marked)
+        if tag in WHOLE:
+            for form in self.forms:
+                form.aside = False
+            self.forms.clear()
         self.at.parts.append(node)
         self.elements.append(node)
         if tag not in VOID:
             self.at = node
             self.open[tag] += 1
+            if tag == "form" and not marked:
+                self.forms.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -113,7 +125,9 @@ class Tree(HTMLParser):
 
 
 def _measure(elements: list[Element]) -> None:
-    """Fill in characters, tags and densities, children before parents."""
+    """Fill in what lies in parts left out, then characters, tags and densities, children before parents."""
+    for node in elements[1:]:
+        node.aside = node.aside or node.parent.aside
     for node in reversed(elements):
         if node.aside:
             node.chars = node.tags = node.link_chars = node.link_tags = 0
