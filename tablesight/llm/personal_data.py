@@ -36,6 +36,8 @@ PATTERNS = {
 }
 # What words consist of: letters with their marks, and digits.
 LETTERS = r"\p{L}\p{M}\p{N}"
+# Elements of an array that are gone through at once.
+STRETCH = 256
 # Words expected to accompany any of the entities by chance, below which those that do count as related to one.
 BY_CHANCE = 0.05
 # Hashes that tell copies of a document: two that share any of them do not count as separate evidence.
@@ -44,21 +46,55 @@ MARKS = 16
 GENERALISE, REMOVE = 0.6, 0.9
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every element of an array of numbers, those before it combined, from 0.
+
+    Arrays grow by copying, so the work is done by stretches of ``STRETCH`` elements.
+    """
+
+    def scan(part: Column, first: Column) -> Column:
+        """``first`` combined with ever more elements: one more value than ``part`` has."""
+        return F.aggregate(part, F.array(first), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def all_parts(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), combine))
+
+        def within(firsts: Column) -> Column:
+            return F.transform(parts, lambda part, i: F.slice(scan(part, firsts[i]), F.lit(1), F.size(part)))
+
+        return F.flatten(_bound(scan(totals, F.lit(0)), within))
+
+    def in_parts(v: Column) -> Column:
+        last = F.floor(F.greatest(F.size(v) - 1, F.lit(0)) / STRETCH).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(v, i * STRETCH + 1, F.lit(STRETCH)))
+
+    return _bound(_bound(values, in_parts), all_parts)
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches as an array of (start, end, value), in code points."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+    # One text more than there are matches: the rest, which pairs up with null.
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("between"), found.alias("found"))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["between"])
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def placed(pairs: Column) -> Column:
+        pairs = F.filter(pairs, lambda p: p["found"].isNotNull())
+        lengths = F.transform(pairs, lambda p: F.length(p["between"]) + F.length(p["found"]))
+        with_place = F.arrays_zip(pairs.alias("pair"), _before(lengths, lambda a, b: a + b).alias("at"))
 
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("between"), found.alias("found"))
-    return F.aggregate(pairs, first, add, lambda done: done["spans"])
+        def span(p: Column) -> Column:
+            start = p["at"] + F.length(p["pair"]["between"])
+            return F.struct(start.alias("start"), (start + F.length(p["pair"]["found"])).alias("end"), p["pair"]["found"].alias("value"))
+
+        return F.transform(with_place, span)
+
+    return _bound(pairs, placed)
 
 
 def _digits(value: Column) -> Column:
@@ -109,21 +145,25 @@ def base_spans(text: Column) -> Column:
 
 def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
     """``text`` with each of its ``spans``, given in order, replaced by its label."""
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(done: Column, s: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        more = F.struct(s["end"].alias("at"), F.concat(done["parts"], F.array(before, label(s))).alias("parts"))
-        # Where spans of two kinds overlap, the later one only extends the masked stretch.
-        longer = F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["parts"].alias("parts"))
-        return F.when(s["start"] < done["at"], longer).otherwise(more)
+    def masked(spans: Column) -> Column:
+        ends = _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+
+        def part(p: Column) -> Column:
+            before = F.substring(text, p["at"] + 1, p["span"]["start"] - p["at"])
+            # Where spans of two kinds overlap, the later one only extends the masked stretch.
+            return F.when(p["span"]["start"] < p["at"], "").otherwise(F.concat(before, label(p["span"])))
+
+        parts = F.transform(F.arrays_zip(spans.alias("span"), ends.alias("at")), part)
+        rest = F.substring(text, F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0)) + 1, F.length(text))
+        return F.concat(F.array_join(parts, ""), rest)
 
-    return F.aggregate(spans, first, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    return _bound(spans, masked)
 
 
 def _words(text: Column) -> Column:
-    """The words of a text in order, from three characters."""
-    return F.filter(F.split(text, f"[^{LETTERS}]+"), lambda w: F.length(w).between(3, 40))
+    """The words of a text in order, from two characters."""
+    return F.filter(F.split(text, f"[^{LETTERS}]+"), lambda w: F.length(w) >= 2)
 
 
 def _with_entities(found: DataFrame) -> DataFrame:
