@@ -1,6 +1,6 @@
 """Restartable incremental loading of a landing folder into a stored table.
 
-New files in the landing folder are loaded in increments of a few files, oldest
+New files in the landing folder are loaded in increments of a bounded size, oldest
 first. Progress (which files are loaded) and the store's own commit log are
 kept in the checkpoint and sink folders, so the loader can be stopped at any
 moment and restarted: every file is loaded exactly once. A file arriving late,
@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from tablesight.functions.types import nan_to_null
 
+# Files read together, by size: each increment has a fixed cost.
+BATCH_BYTES = 512 << 20
+
 
 def load_increments(
     spark: SparkSession,
@@ -22,12 +25,12 @@ def load_increments(
     schema: T.StructType,
     store: str,
     checkpoint: str,
-    files_per_increment: int = 1,
+    bytes_per_increment: int = BATCH_BYTES,
 ) -> int:
     """Load every landing file not loaded yet; returns the number of increments run now."""
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_increment)
+        .option("maxBytesPerTrigger", bytes_per_increment)
         .parquet(landing)
     )
     q = (

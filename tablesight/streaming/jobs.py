@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tablesight.functions.types import nan_to_null
 from tablesight.operators import score
 from tablesight.plans.tables import table_path
+from tablesight.sources.incremental import BATCH_BYTES
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -31,11 +32,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
-    """A table's files as a stream, oldest file first, ``files_per_batch`` files per micro-batch."""
+    """A table's files as a stream, oldest file first, up to ``bytes_per_batch`` (at least one file) per micro-batch.
+
+    Every micro-batch commits all state partitions, however few rows it has, so
+    its size is set in bytes: a table of many small files needs no more of them.
+    """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(path.rsplit("/", 1)[0])

@@ -124,6 +124,16 @@ def test_streams_go_on_where_they_stopped(spark, small_tables, folder, job):
     assert len(os.listdir(f"{run}/checkpoint/commits")) >= 2
 
 
+@pytest.mark.parametrize("job", ["stream_score_requests"])
+def test_small_files_share_a_micro_batch(spark, small_tables, folder, job):
+    table = STREAM_TABLES[job]
+    spark.read.parquet(f"{small_tables}/saved_models.parquet").write.parquet(f"{folder}/saved_models.parquet")
+    spark.read.parquet(f"{small_tables}/{table}.parquet").repartition(6).write.parquet(f"{folder}/{table}.parquet")
+    from_many = getattr(streams, job)(spark, folder, f"{folder}/run").collect()
+    assert sorted(map(str, from_many)) == sorted(map(str, getattr(streams, job)(spark, small_tables).collect()))
+    assert len([name for name in os.listdir(f"{folder}/run/checkpoint/commits") if name.isdigit()]) == 1
+
+
 def test_incremental_loader_restarts_without_loss_or_doubles(spark, folder):
     schema = "id long, v double, at timestamp_ntz"
     landing, store, ck = (os.path.join(folder, x) for x in ("landing", "store", "ck"))
