@@ -124,7 +124,7 @@ def test_streams_go_on_where_they_stopped(spark, small_tables, folder, job):
     assert len(os.listdir(f"{run}/checkpoint/commits")) >= 2
 
 
-@pytest.mark.parametrize("job", ["stream_score_requests", "stream_task_runs_latest"])
+@pytest.mark.parametrize("job", ["stream_score_requests", "stream_task_runs_latest", "stream_upload_status"])
 def test_small_files_share_a_micro_batch(spark, small_tables, folder, job):
     table = STREAM_TABLES[job]
     spark.read.parquet(f"{small_tables}/saved_models.parquet").write.parquet(f"{folder}/saved_models.parquet")
