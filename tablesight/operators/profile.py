@@ -1,15 +1,16 @@
 """Column profiles computed by a few distributed passes.
 
 Wide statistics (counts, nulls, moments) come from one aggregation over all
-columns. Value-level statistics (distinct counts, top values, most and least
-common) come from one unpivot to ``(column, value)`` text pairs followed by a
-two-level grouping: map-side combining ships each distinct value once per task,
-and a single shuffle serves distincts, top-k and most/least common together.
+columns. Distinct counts group each column by itself. Top values and most and
+least common ones come from one unpivot to ``(column, value)`` text pairs
+followed by a two-level grouping: map-side combining ships each distinct value
+once per task, and a single shuffle serves top-k and most/least common together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,21 +66,23 @@ def long_numeric(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
     return df.select(*keys, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
 
 
-def long_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Unpivot to ``(column, value)`` where value is a typed grouping key (see ``canonical_key``)."""
-    types = field_types(df)
-    pairs = [F.struct(F.lit(c).alias("column"), canonical_key(c, types[c]).alias("value")) for c in columns]
-    return df.select(F.inline(F.array(*pairs)))
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column, value, count`` for every distinct value as canonical text; missing values form the NULL group."""
+    return long_text(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], typed: bool = False) -> DataFrame:
-    """``column, value, count`` for every distinct value; missing values form the NULL group.
+def distinct_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: distinct non-null values, nulls and rows.
 
-    ``value`` is the canonical text, or with ``typed`` a typed key that avoids
-    converting numbers to text when only distinctness is needed.
+    Each column is grouped by itself, under a typed key, so a task holds the
+    distinct values of one column and not of all.
     """
-    long = long_keys(df, columns) if typed else long_text(df, columns)
-    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+    types = field_types(df)
+    parts = []
+    for c in columns:
+        counts = df.groupBy(canonical_key(c, types[c]).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+        parts.append(value_stats(counts.select(F.lit(c).alias("column"), "value", "count"), extremes=False))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def value_stats(counts: DataFrame, extremes: bool = True) -> DataFrame:
@@ -117,7 +120,7 @@ def value_stats(counts: DataFrame, extremes: bool = True) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column, distinct_count, distinct_with_null`` (a missing value counts as one more)."""
     columns = column_list(df, columns)
-    stats = value_stats(value_counts(df, columns, typed=True), extremes=False)
+    stats = distinct_stats(df, columns)
     return (
         columns_frame(df, columns)
         .join(stats, "column", "left")
@@ -322,14 +325,14 @@ def variance_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Initial profile: type, rows, nulls, distinct values, and numeric range, mean and spread.
 
-    Two scans: the value-count pass gives rows, nulls and distinct values of
-    every column; one aggregation gives the numeric moments.
+    Each column's own value counts give its rows, nulls and distinct values; one
+    aggregation gives the numeric moments.
     """
     columns = column_list(df, columns)
     types = field_types(df)
     numeric = [c for c in columns if is_numeric(types[c])]
     frame = columns_frame(df, columns)
-    stats = value_stats(value_counts(df, columns, typed=True), extremes=False)
+    stats = distinct_stats(df, columns)
     out = frame.join(stats, "column", "left")
     if numeric:
         m = numeric_moments(df, numeric, ("min", "max", "mean", "stddev"))

@@ -7,6 +7,7 @@ import pytest
 
 from tablesight.operators import distribution, profile
 from tablesight.operators.quantiles import exact_quantiles
+from tablesight.plans import profiling
 
 def gauges(spark):
     """Readings of river gauges: two sites tie for the most readings."""
@@ -134,3 +135,18 @@ def test_grouped_profile_keeps_the_deviation_of_large_numbers(spark):
     found = {r["upload"]: r for r in profile.grouped_profile(df, "upload").collect()}
     assert found[1]["stddev"] == pytest.approx(2.5**0.5, rel=1e-9) and found[1]["distinct_count"] == 5
     assert found[None]["rows"] == 1 and found[None]["stddev"] is None
+
+
+@pytest.mark.parametrize("job", [profiling.distinct_counts])
+def test_distinct_values_of_columns_are_not_held_together(spark, small_tables, job):
+    plan = job(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    # Every column is read and grouped by itself.
+    assert plan.count("Relation [") >= 15
+
+
+def test_distinct_values_of_each_type(spark):
+    rows = [(1, 0.0, "a", [1]), (1, -0.0, "a ", [1]), (None, float("nan"), None, []), (2, None, "A", None)]
+    df = spark.createDataFrame(rows, "i int, d double, s string, l array<int>")
+    for table, expected in ((df, [(2, 3), (1, 2), (3, 4), (2, 3)]), (df.limit(0), [(0, 0)] * 4)):
+        found = profile.distinct_counts(table).orderBy("position").collect()
+        assert [(r["distinct_count"], r["distinct_with_null"]) for r in found] == expected
