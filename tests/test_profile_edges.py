@@ -7,7 +7,7 @@ import pytest
 
 from tablesight.operators import distribution, profile
 from tablesight.operators.quantiles import exact_quantiles
-from tablesight.plans import profiling
+from tablesight.plans import advice, profiling
 
 def gauges(spark):
     """Readings of river gauges: two sites tie for the most readings."""
@@ -137,7 +137,7 @@ def test_grouped_profile_keeps_the_deviation_of_large_numbers(spark):
     assert found[None]["rows"] == 1 and found[None]["stddev"] is None
 
 
-@pytest.mark.parametrize("job", [profiling.distinct_counts, profiling.profile_columns])
+@pytest.mark.parametrize("job", [profiling.distinct_counts, profiling.profile_columns, advice.suggest_analysis])
 def test_distinct_values_of_columns_are_not_held_together(spark, small_tables, job):
     plan = job(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     # Every column is read and grouped by itself.
