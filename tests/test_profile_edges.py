@@ -137,7 +137,7 @@ def test_grouped_profile_keeps_the_deviation_of_large_numbers(spark):
     assert found[None]["rows"] == 1 and found[None]["stddev"] is None
 
 
-@pytest.mark.parametrize("job", [profiling.distinct_counts, profiling.profile_columns, advice.suggest_analysis])
+@pytest.mark.parametrize("job", [profiling.distinct_counts, profiling.profile_columns, advice.suggest_analysis, profiling.distinct_with_null])
 def test_distinct_values_of_columns_are_not_held_together(spark, small_tables, job):
     plan = job(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     # Every column is read and grouped by itself.
