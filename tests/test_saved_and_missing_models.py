@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesight.operators import runlog
+from tablesight.operators.least_squares import Columns
 from tablesight.operators.saved_models import SavedModel, Trial, metrics, predict_requests, try_models
 from tablesight.plans import saved, training
 
@@ -171,6 +172,13 @@ def test_second_run_fits_nothing_and_models_can_be_read(spark, small_tables, tmp
     assert runlog.read_log(spark, runlog.log_dir(spark)).where("kind = 'model'").count() == before
 
 
+def test_only_requested_classes_are_added_up(spark):
+    rows = [(d, i, f"k{i % 3}", float(i)) for d in (1, 2) for i in range(30)]
+    columns = Columns(spark.createDataFrame(rows, "dataset_id long, id long, kind string, x double"), ["id", "kind", "x"], ["id", "kind"])
+    sums = columns.class_sums(spark.createDataFrame([(1, 1), (1, 1)], "dataset_id long, target int")).collect()
+    assert sorted((r["dataset_id"], r["target"], r["label"], r["s0"]) for r in sums) == [(1, 1, f"k{i}", 10.0) for i in range(3)]
+
+
 def test_jobs_list_every_saved_model(spark, small_tables):
     models = spark.read.parquet(f"{small_tables}/saved_models.parquet")
     tested = saved.backtest_saved_models(spark, small_tables)
