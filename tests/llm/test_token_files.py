@@ -24,6 +24,17 @@ def test_blocks_decode_to_what_was_coded(n, kinds):
     assert (decode_block(n, states, positions, stream, frequencies, slots) == places).all()
 
 
+@pytest.mark.parametrize("width", [512, 8192])
+def test_blocks_coded_with_another_number_of_states_decode(width, monkeypatch):
+    places = np.random.default_rng(3).integers(0, 50, 300_000).astype(np.uint32)
+    symbols, frequencies = frequency_table(places)
+    slots = np.repeat(np.arange(len(symbols), dtype=np.uint32), frequencies)
+    with monkeypatch.context() as m:
+        m.setattr(token_files, "LANES", width)
+        states, positions, stream = encode_block(places, frequencies)
+    assert (decode_block(len(places), states, positions, stream, frequencies, slots) == places).all()
+
+
 def test_documents_come_back_in_order(spark, tmp_path, monkeypatch):
     from tokenizers import Tokenizer
 
