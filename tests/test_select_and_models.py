@@ -134,6 +134,33 @@ def test_cross_validation_reports_every_grid_point(regression_frame):
     assert best["test_rows"] > 0
 
 
+@pytest.mark.parametrize("kind", ["regression", "classification"])
+def test_one_decision_tree_per_fold_scores_every_depth(regression_frame, monkeypatch, kind):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    label = F.col("y") if kind == "regression" else (F.col("y") > 0).cast("double")
+    rows = VectorAssembler(inputCols=["a", "c", "e"], outputCol="features").transform(regression_frame)
+    rows = rows.select("features", label.alias("label"), (F.col("id") % 2).alias("_fold")).persist()
+    tree = DecisionTreeRegressor if kind == "regression" else DecisionTreeClassifier
+    evaluator = RegressionEvaluator() if kind == "regression" else MulticlassClassificationEvaluator(metricName="accuracy")
+    est, depths = tree(seed=1), [4, 1, 2]
+
+    def metric(fold, depth):
+        model = est.fit(rows.where(F.col("_fold") != fold), {est.maxDepth: depth})
+        return evaluator.evaluate(model.transform(rows.where(F.col("_fold") == fold)))
+
+    expected = [(metric(0, d) + metric(1, d)) / 2 for d in depths]
+    fits, fit = [], tree._fit
+    monkeypatch.setattr(tree, "_fit", lambda self, df: fits.append(1) or fit(self, df))
+    grid = ParamGridBuilder().addGrid(est.maxDepth, depths).build()
+    assert models.grid_metrics(est, grid, evaluator, rows, 2, 2) == pytest.approx(expected)
+    assert len(fits) == 2
+
+
 def test_feature_importances_named_or_null(regression_frame):
     from pyspark.ml.regression import LinearRegression
 
