@@ -161,6 +161,46 @@ def test_one_decision_tree_per_fold_scores_every_depth(regression_frame, monkeyp
     assert len(fits) == 2
 
 
+@pytest.mark.parametrize("kind", ["regression"])
+def test_one_forest_per_fold_scores_every_depth_and_number_of_trees(regression_frame, monkeypatch, kind):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    label = F.col("y") if kind == "regression" else (F.col("y") > 0).cast("double")
+    rows = VectorAssembler(inputCols=["a", "c", "e"], outputCol="features").transform(regression_frame)
+    rows = rows.select("features", label.alias("label"), (F.col("id") % 2).alias("_fold")).persist()
+    forest = RandomForestRegressor if kind == "regression" else RandomForestClassifier
+    evaluator = RegressionEvaluator() if kind == "regression" else MulticlassClassificationEvaluator(metricName="accuracy")
+    est, depths = forest(seed=1, numTrees=5), [4, 1, 2]
+
+    def fitted(fold, depth):
+        return est.fit(rows.where(F.col("_fold") != fold), {est.maxDepth: depth})
+
+    def metric(fold, depth):
+        return evaluator.evaluate(fitted(fold, depth).transform(rows.where(F.col("_fold") == fold)))
+
+    def metric_of_two_trees(fold):
+        held = rows.where(F.col("_fold") == fold)
+        scored = [tree.transform(held).collect() for tree in fitted(fold, 4).trees[:2]]
+        y = np.array([r["label"] for r in scored[0]])
+        if kind == "regression":
+            return np.sqrt(np.mean((np.mean([[r["prediction"] for r in s] for s in scored], axis=0) - y) ** 2))
+        return np.mean(np.sum([[r["probability"].toArray() for r in s] for s in scored], axis=0).argmax(1) == y)
+
+    expected = [(metric(0, d) + metric(1, d)) / 2 for d in depths]
+    fewer = (metric_of_two_trees(0) + metric_of_two_trees(1)) / 2
+    fits, fit = [], forest._fit
+    monkeypatch.setattr(forest, "_fit", lambda self, df: fits.append(1) or fit(self, df))
+    grid = ParamGridBuilder().addGrid(est.numTrees, [5, 2]).addGrid(est.maxDepth, depths).build()
+    found = {(p[est.numTrees], p[est.maxDepth]): m for p, m in zip(grid, models.grid_metrics(est, grid, evaluator, rows, 2, 2))}
+    assert [found[5, d] for d in depths] == pytest.approx(expected)
+    assert found[2, 4] == pytest.approx(fewer)
+    assert len(fits) == 2
+
+
 def test_feature_importances_named_or_null(regression_frame):
     from pyspark.ml.regression import LinearRegression
 
